@@ -151,15 +151,20 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
         .select(*groups, "n", "_w.p", "_w.pos") \
         .withColumn("_lo", F.floor("pos").cast("long")) \
         .withColumn("_hi", F.ceil("pos").cast("long"))
-    need = pos.select(*groups, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_q_rank")) \
-        .distinct()
+    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("_q_rank")),
+                    F.struct(F.lit(1).alias("side"), F.col("_hi").alias("_q_rank")))
+    need = pos.select(*groups, "n", "p", "pos", F.explode(sides).alias("_s")) \
+        .select(*groups, "n", "p", "pos", "_s.side", "_s._q_rank")
+    # One join of the ranked rows with the (small) table of wanted ranks.
     picked = join_on(ranked.select(*groups, "_q_rank", VALUE), need, [*groups, "_q_rank"])
-    lo = picked.withColumnRenamed("_q_rank", "_lo").withColumnRenamed(VALUE, "_vlo")
-    hi = picked.withColumnRenamed("_q_rank", "_hi").withColumnRenamed(VALUE, "_vhi")
-    out = join_on(join_on(pos, lo, [*groups, "_lo"], "left"), hi, [*groups, "_hi"], "left")
-    value = F.col("_vlo") + (F.col("pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    return out.select(*groups, "p", F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo"))
-                      .otherwise(value).alias(VALUE), "n")
+    out = picked.groupBy(*groups, "p").agg(
+        F.first("pos").alias("pos"), F.first("n").alias("n"),
+        F.max(F.when(F.col("side") == 0, F.col(VALUE))).alias("_vlo"),
+        F.max(F.when(F.col("side") == 1, F.col(VALUE))).alias("_vhi"))
+    frac = F.col("pos") - F.floor("pos")
+    value = F.when(frac == 0, F.col("_vlo")).otherwise(
+        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
+    return out.select(*groups, "p", value.alias(VALUE), "n")
 
 
 def pivot_quantiles(q: DataFrame, names: dict[float, str], by: Sequence[str]) -> DataFrame:
