@@ -173,9 +173,11 @@ def game_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_rows(stored_games(landings(spark, data_dir))).drop("season")
 
 
-def play_rows(games: DataFrame) -> DataFrame:
+def play_rows(games: DataFrame, with_landing: bool = False) -> DataFrame:
     """One row per play of each stored game, players keyed by id text."""
-    plays = games.select("game_pk", F.posexplode("doc.liveData.plays.allPlays").alias("play_index", "pl"))
+    extra = ["landing_id"] if with_landing else []
+    plays = games.select("game_pk", *extra,
+                         F.posexplode("doc.liveData.plays.allPlays").alias("play_index", "pl"))
     listed = F.filter(F.coalesce(F.col("pl.players"), F.array()),
                       lambda e: e["player"]["id"].isNotNull())
     players = last_entry_wins_map(
@@ -183,7 +185,7 @@ def play_rows(games: DataFrame) -> DataFrame:
         lambda e: F.struct(e["player"]["fullName"].alias("full_name"),
                            e["playerType"].alias("player_type")))
     return plays.select(
-        "game_pk", F.col("play_index").cast("int"), F.col("pl.result.event").alias("event"),
+        "game_pk", *extra, F.col("play_index").cast("int"), F.col("pl.result.event").alias("event"),
         F.col("pl.result.description").alias("description"), F.col("pl.about.period").alias("period"),
         F.col("pl.about.periodTime").alias("period_time"),
         F.col("pl.about.goals.away").alias("away_goals"), F.col("pl.about.goals.home").alias("home_goals"),
@@ -251,40 +253,76 @@ def invalid_feed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_landings(landings(spark, data_dir))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception:
         return spark.createDataFrame([], schema)
 
 
-GAMES_SCHEMA = "game_pk bigint, season string, game_time timestamp, away_team string, home_team string"
+GAMES_LOG_SCHEMA = ("game_pk bigint, landing_id bigint, landed_at timestamp, season string, "
+                    "game_time timestamp, away_team string, home_team string")
 RAW_SCHEMA = "landing_id bigint, game_pk bigint, landed_at timestamp, payload string"
+PLAYS_KEY_SCHEMA = "game_pk bigint, landing_id bigint, play_index int"
+
+
+def earliest_games(spark: SparkSession, target: str) -> DataFrame:
+    """The games table: per game the earliest logged landing.  The log may
+    hold a later correction when an earlier landing arrived late."""
+    log = _read_or_empty(spark, f"{target}/games", GAMES_LOG_SCHEMA)
+    return log.groupBy("game_pk").agg(
+        F.min_by(F.struct(*[c for c in log.columns if c != "game_pk"]),
+                 F.struct("landed_at", "landing_id")).alias("g")).select("game_pk", "g.*")
+
+
+def read_games(spark: SparkSession, target: str) -> DataFrame:
+    return earliest_games(spark, target).select(*GAME_COLUMNS)
+
+
+def read_plays(spark: SparkSession, target: str) -> DataFrame:
+    """Plays of each stored game's chosen landing."""
+    plays = spark.read.parquet(f"{target}/plays")
+    chosen = earliest_games(spark, target).select("game_pk", "landing_id")
+    return plays.join(chosen, ["game_pk", "landing_id"], "left_semi").drop("landing_id")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Load one batch of landings into the tables under ``target``.
 
-    Quarantines unparseable landings, then appends new stored games to the
-    raw, games and plays tables.  Each table is anti-joined on its own key
-    before appending, so a retry after a partial write adds nothing twice.
+    Unparseable landings go to a quarantine table.  A stored game is
+    appended when it is new or its landing is earlier than the one stored
+    (a late correction); its raw document and plays are appended first and
+    the games log last, each anti-joined on its own key, so a retry after a
+    partial write adds nothing twice.
     """
     batch = batch.select("landing_id", "game_pk", "landed_at", "payload")
-    quarantine = invalid_landings(batch)
-    known_bad = _read_or_none(spark, f"{target}/quarantine", "landing_id bigint")
-    new_records(quarantine, known_bad, ["landing_id"]).write.mode("append").parquet(f"{target}/quarantine")
-
-    games = stored_games(batch)
-    stored = _read_or_none(spark, f"{target}/games", GAMES_SCHEMA)
-    fresh = new_records(games, stored.select("game_pk"), ["game_pk"]).persist()
-    raw_known = _read_or_none(spark, f"{target}/raw", RAW_SCHEMA).select("landing_id")
-    new_records(fresh.select("landing_id", "game_pk", "landed_at", "payload"), raw_known,
-                ["landing_id"]).write.mode("append").parquet(f"{target}/raw")
-    plays_known = _read_or_none(spark, f"{target}/plays", "game_pk bigint, play_index int")
-    new_records(play_rows(fresh), plays_known.select("game_pk").distinct(), ["game_pk"]) \
-        .write.mode("append").parquet(f"{target}/plays")
-    game_header(fresh).write.mode("append").parquet(f"{target}/games")
-    fresh.unpersist()
+    known_bad = _read_or_empty(spark, f"{target}/quarantine", "landing_id bigint")
+    new_records(invalid_landings(batch), known_bad, ["landing_id"]) \
+        .write.mode("append").parquet(f"{target}/quarantine")
+
+    cand = stored_games(batch)
+    cur = earliest_games(spark, target).select(
+        "game_pk", F.col("landing_id").alias("_cur_id"), F.col("landed_at").alias("_cur_at"))
+    earlier = (F.col("landed_at") < F.col("_cur_at")) | (
+        (F.col("landed_at") == F.col("_cur_at")) & (F.col("landing_id") < F.col("_cur_id")))
+    better = cand.join(cur, "game_pk", "left").where(F.col("_cur_id").isNull() | earlier) \
+        .drop("_cur_id", "_cur_at")
+    logged = _read_or_empty(spark, f"{target}/games", GAMES_LOG_SCHEMA).select("landing_id")
+    better = new_records(better, logged, ["landing_id"]).persist()
+    try:
+        raw_known = _read_or_empty(spark, f"{target}/raw", RAW_SCHEMA).select("landing_id")
+        new_records(better.select("landing_id", "game_pk", "landed_at", "payload"), raw_known,
+                    ["landing_id"]).write.mode("append").parquet(f"{target}/raw")
+        plays_known = _read_or_empty(spark, f"{target}/plays", PLAYS_KEY_SCHEMA).select("landing_id")
+        fresh_plays = play_rows(better, with_landing=True)
+        new_records(fresh_plays, plays_known, ["landing_id"]) \
+            .write.mode("append").parquet(f"{target}/plays")
+        header = game_header(better).join(better.select(F.col("doc.gamePk").alias("game_pk"),
+                                                        "landing_id", "landed_at"), "game_pk")
+        header.select(*[c.split(" ")[0] for c in GAMES_LOG_SCHEMA.split(", ")]) \
+            .write.mode("append").parquet(f"{target}/games")
+    finally:
+        better.unpersist()
 
 
 def ingest_game_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -295,10 +333,10 @@ def ingest_game_feed(spark: SparkSession, data_dir: str, target: str | None = No
     feed = landings(spark, data_dir)
     ingest_batch(spark, feed, target)
     ingest_batch(spark, feed, target)
-    games = spark.read.parquet(f"{target}/games")
+    games = read_games(spark, target)
     games.groupBy("season").agg(F.count(F.lit(1)).alias("games")) \
         .write.mode("overwrite").parquet(f"{target}/season_counts")
-    return games.select(*GAME_COLUMNS)
+    return games
 
 
 # Stored games in DuckDB: valid objects with a gamePk, final, earliest landing.
