@@ -8,6 +8,12 @@ splits a hot group over many tasks, and each row's rank is the number of
 rows of its group in earlier partitions plus its offset inside its own
 partition.  The per-(partition, group) counts form a table of at most
 ``partitions + groups`` rows, which is all that is combined by a window.
+
+Both the counts and the rows must see the same physical partitions.  Two
+evaluations of the sort are not guaranteed to agree (adaptive execution
+may coalesce the two shuffles differently), so the sorted, id-tagged rows
+are materialised once with a reliable checkpoint in the session's shared
+checkpoint folder; that also cuts the lineage for retries.
 """
 
 from __future__ import annotations
@@ -17,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabprep.session import ensure_checkpoint_dir
+
 
 def _col(c) -> Column:
     return c if isinstance(c, Column) else F.col(c)
@@ -40,8 +48,10 @@ def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
     by = list(by)
     keys = [F.col(c).asc_nulls_first() for c in by] + [
         o if isinstance(o, Column) else F.col(o).asc_nulls_first() for o in order_by]
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.orderBy(*keys)
               .withColumn("_pr_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True)
               .withColumn("_pr_pid", F.shiftright("_pr_mid", 33)))
     spans = (tagged.groupBy("_pr_pid", *by)
              .agg(F.count(F.lit(1)).alias("_pr_n"), F.min("_pr_mid").alias("_pr_first")))
