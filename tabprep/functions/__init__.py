@@ -1,6 +1,8 @@
 """Column expressions shared by the operators."""
 
 from tabprep.functions.numeric import round_half_even, mmss_to_seconds
+from tabprep.functions.text import clean_cell_text
 from tabprep.functions.random import seeded_uniform, seeded_normal
 
-__all__ = ["round_half_even", "mmss_to_seconds", "seeded_uniform", "seeded_normal"]
+__all__ = ["round_half_even", "mmss_to_seconds", "seeded_uniform", "seeded_normal",
+           "clean_cell_text"]

@@ -13,7 +13,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabprep.operators.ranking import positional_rank
 from tabprep.operators.select import FLOATING_TYPES, quote
@@ -167,6 +166,18 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return out.select(*groups, "p", value.alias(VALUE), "n")
 
 
+def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
+                     by: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles from mergeable sketches (rank error at most
+    n/accuracy); ``(by..., column_name, p, value)`` like ``exact_quantiles``."""
+    long = long_values(df, cols, by)
+    q = long.groupBy(*by, NAME).agg(
+        F.percentile_approx(VALUE, [float(p) for p in probs], accuracy).alias("_q"))
+    return q.select(*by, NAME, F.posexplode("_q").alias("_i", VALUE)).withColumn(
+        "p", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)) \
+        .select(*by, NAME, "p", VALUE)
+
+
 def pivot_quantiles(q: DataFrame, names: dict[float, str], by: Sequence[str]) -> DataFrame:
     """Turn ``exact_quantiles`` rows into one column per probability."""
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col(VALUE))).alias(alias)
@@ -351,7 +362,3 @@ def median_values(df: DataFrame, cols: Sequence[str], approx: bool = False,
         rows = exact_quantiles(df, cols, [0.5]).collect()
         found = {r[NAME]: r[VALUE] for r in rows}
     return {c: found.get(c) for c in cols}
-
-
-def numeric_type_of(df: DataFrame, col: str) -> T.DataType:
-    return df.schema[col].dataType

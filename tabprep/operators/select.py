@@ -99,5 +99,20 @@ def page(df: DataFrame, skip: int, n: int, order_by: Sequence) -> DataFrame:
     return df.orderBy(*order_by).offset(skip).limit(n)
 
 
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Append tables by column name, keeping duplicates; a column missing
+    from a table is filled with nulls."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def trim_strings(df: DataFrame) -> DataFrame:
+    """Trim leading and trailing spaces of every string column."""
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: F.trim(F.col(quote(n))) for n in names})
+
+
 def as_col(c) -> Column:
     return c if isinstance(c, Column) else F.col(quote(c))

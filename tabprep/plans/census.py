@@ -8,13 +8,12 @@ Strings arrive with a leading space (split from a comma-and-space file),
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.operators.features import pairwise_products
 from tabprep.operators.joins import enrich_outer
 from tabprep.operators.profile import group_mean, missing_counts
-from tabprep.operators.select import cast_columns, drop_missing
+from tabprep.operators.select import cast_columns, drop_missing, trim_strings
 from tabprep.session import scratch_dir
 from tabprep.sources.files import read_csv_typed, write_csv
 from tabprep.sources.tables import load_table
@@ -38,13 +37,6 @@ INTEGER_COLUMNS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_lo
                    "hours_per_week"]
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim leading and trailing spaces of every string column, in one
-    projection."""
-    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({n: F.trim(F.col(n)) for n in names})
-
-
 def typed_complete(df: DataFrame) -> DataFrame:
     """Floats truncated to int, strings trimmed, incomplete rows dropped."""
     return drop_missing(trim_strings(cast_columns(df, T.FloatType, T.IntegerType())))

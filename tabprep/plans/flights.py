@@ -201,3 +201,37 @@ def export_sample(spark: SparkSession, csv_path: str, out_path: str, fraction: f
     sample = sample_fraction(text, fraction, seed)
     write_csv(sample, out_path)
     return read_csv(spark, out_path, schema=schema)
+
+
+DELAY_CAUSES = ["carrier_delay", "weather_delay", "nas_delay", "security_delay",
+                "late_aircraft_delay"]
+
+
+def delay_causes_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes of delay by cause per airline over distinct flights, with each
+    cause's share of the airline's attributed delay minutes (causes are only
+    reported for delays of 15 minutes or more)."""
+    df = distinct_flights(flights(spark, data_dir).select("flight_id", "reporting_airline",
+                                                          *DELAY_CAUSES))
+    cells = F.array(*[F.struct(F.lit(c).alias("cause"), F.col(c).alias("minutes")) for c in DELAY_CAUSES])
+    long = df.select("reporting_airline", F.explode(cells).alias("_c")).select("reporting_airline", "_c.*")
+    per = long.groupBy("reporting_airline", "cause").agg(
+        F.count("minutes").alias("flights_with_cause"),
+        F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"))
+    total = per.groupBy("reporting_airline").agg(F.sum("minutes").alias("_total"))
+    out = per.join(total, "reporting_airline")
+    return out.select("reporting_airline", "cause", "flights_with_cause", "minutes",
+                      F.when(F.col("_total") > 0, F.col("minutes") / F.col("_total")).alias("share"))
+
+
+DELAY_CAUSES_BY_AIRLINE_SQL = """
+WITH d AS (SELECT DISTINCT ON (flight_id) * FROM flight_records),
+l AS (""" + "\n  UNION ALL ".join(
+    f"SELECT reporting_airline, '{c}' AS cause, {c} AS minutes FROM d" for c in DELAY_CAUSES) + """),
+p AS (SELECT reporting_airline, cause, count(minutes) AS flights_with_cause,
+             coalesce(sum(minutes), 0.0) AS minutes FROM l GROUP BY reporting_airline, cause),
+t AS (SELECT reporting_airline, sum(minutes) AS total FROM p GROUP BY reporting_airline)
+SELECT p.reporting_airline, cause, flights_with_cause, minutes,
+       CASE WHEN total > 0 THEN minutes / total END AS share
+FROM p JOIN t ON p.reporting_airline IS NOT DISTINCT FROM t.reporting_airline
+"""

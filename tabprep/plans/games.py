@@ -61,6 +61,22 @@ GAME = T.StructType([
             T.StructField("away", _SIDE_PLAYERS), T.StructField("home", _SIDE_PLAYERS)]))])),
         T.StructField("plays", T.StructType([T.StructField("allPlays", T.ArrayType(PLAY))]))]))])
 
+# The header fields only: parsing with this schema still reads (and so
+# validates) the whole text, but builds no rosters, box scores or plays.
+HEADER = T.StructType([
+    T.StructField("gamePk", T.LongType()),
+    T.StructField("gameData", T.StructType([
+        T.StructField("status", T.StructType([T.StructField("detailedState", T.StringType())])),
+        T.StructField("game", T.StructType([T.StructField("season", T.StringType())])),
+        T.StructField("datetime", T.StructType([T.StructField("dateTime", T.StringType())])),
+        T.StructField("teams", T.StructType([T.StructField("away", _NAME), T.StructField("home", _NAME)]))]))])
+
+# Header plus each play's running score, for the final-score summaries.
+SCORES = T.StructType([*HEADER.fields, T.StructField("liveData", T.StructType([
+    T.StructField("plays", T.StructType([T.StructField("allPlays", T.ArrayType(T.StructType([
+        T.StructField("about", T.StructType([T.StructField("goals", T.StructType([
+            T.StructField("away", T.IntegerType()), T.StructField("home", T.IntegerType())]))]))])))]))]))])
+
 GAME_COLUMNS = ["game_pk", "season", "game_time", "away_team", "home_team"]
 
 
@@ -68,10 +84,10 @@ def landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, TABLE)
 
 
-def parsed_landings(df: DataFrame) -> DataFrame:
+def parsed_landings(df: DataFrame, schema: T.StructType = HEADER) -> DataFrame:
     """Landings with ``doc`` (null unless the payload is one JSON object)
     and ``valid`` (an object with a gamePk)."""
-    out = parse_documents(df, "payload", GAME)
+    out = parse_documents(df, "payload", schema)
     return out.withColumn("valid", F.coalesce(F.col("doc.gamePk").isNotNull(), F.lit(False)))
 
 
@@ -81,15 +97,17 @@ def final_landings(df: DataFrame) -> DataFrame:
     return parsed.where(F.col("valid") & (F.col("doc.gameData.status.detailedState") == F.lit(FINAL)))
 
 
-def stored_games(df: DataFrame) -> DataFrame:
+def stored_games(df: DataFrame, schema: T.StructType = GAME) -> DataFrame:
     """One parsed landing per game: its earliest valid final landing.
 
-    Returns landing columns plus ``doc`` and ``game_pk``."""
+    The winner is chosen from a header-only parse; only the winning
+    payloads are parsed with ``schema``.  Returns landing columns plus
+    ``doc`` and ``game_pk``."""
     finals = final_landings(df.select("landing_id", "landed_at", "payload"))
     winners = finals.groupBy(F.col("doc.gamePk").alias("game_pk")).agg(
         F.min_by("landing_id", F.struct("landed_at", "landing_id")).alias("landing_id"))
     chosen = df.select("landing_id", "landed_at", "payload").join(winners, "landing_id", "inner")
-    return parsed_landings(chosen).select("game_pk", "landing_id", "landed_at", "payload", "doc")
+    return parsed_landings(chosen, schema).select("game_pk", "landing_id", "landed_at", "payload", "doc")
 
 
 def game_header(games: DataFrame) -> DataFrame:
@@ -103,7 +121,7 @@ def game_header(games: DataFrame) -> DataFrame:
 
 
 def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_header(stored_games(landings(spark, data_dir)))
+    return game_header(stored_games(landings(spark, data_dir), HEADER))
 
 
 def game_page(spark: SparkSession, data_dir: str, skip: int = 5, n: int = 8) -> DataFrame:
@@ -204,7 +222,7 @@ def season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_goals_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games, wins and goals per team and season from each game's final
     score (the goals of its last play; 0-0 without plays)."""
-    games = stored_games(landings(spark, data_dir))
+    games = stored_games(landings(spark, data_dir), SCORES)
     last = F.try_element_at(F.col("doc.liveData.plays.allPlays"), F.lit(-1))
     g = games.select(F.col("doc.gameData.game.season").alias("season"),
                      F.col("doc.gameData.teams.home.name").alias("home"),

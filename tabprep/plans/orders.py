@@ -101,3 +101,21 @@ SELECT * FROM ({STORE_STATE_QUERY})
 WHERE product_category = 'Electronics' AND order_date BETWEEN DATE '2023-03-01' AND DATE '2023-05-31'
 ORDER BY order_date, customer_id, order_id
 """
+
+
+def order_revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue of the current store per product category (trimmed
+    and lower-cased, so 'Electronics ' and 'electronics' are one) and month."""
+    state = store_state(deliveries(spark, data_dir))
+    cat = F.lower(F.trim(F.col("product_category")))
+    month = F.trunc(F.col("order_date"), "month")
+    return state.groupBy(cat.alias("category"), month.alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count("total_amount").alias("priced_orders"),
+        F.sum("total_amount").alias("revenue"))
+
+
+ORDER_REVENUE_BY_CATEGORY_MONTH_SQL = f"""
+SELECT lower(trim(product_category)) AS category, date_trunc('month', order_date)::DATE AS month,
+       count(*) AS orders, count(total_amount) AS priced_orders, sum(total_amount) AS revenue
+FROM ({STORE_STATE_QUERY}) GROUP BY 1, 2
+"""

@@ -30,16 +30,6 @@ SEED = 7576
 DEPTHS = [2, 4, 6, 8, 10]
 
 
-def frequency_codes(train: DataFrame, cols: list[str]) -> dict[str, DataFrame]:
-    """Per text column the training codes (value, index)."""
-    out = {}
-    for c in cols:
-        coded = index_by_frequency(train.select(c).where(F.col(c).isNotNull()).distinct()
-                                   .join(train.select(c), c), [c])
-        out[c] = coded.select(c, f"{c}_index").distinct()
-    return out
-
-
 def survival_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV AUC per depth, the chosen depth and the refitted model's test AUC."""
     df = passengers(spark, data_dir)
@@ -49,8 +39,8 @@ def survival_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     train = split.where(F.col("split") == "train")
     indexed = split
     for c in text:
-        codes = index_by_frequency(train.select(c), [c], missing_to_mode=False) \
-            .where(F.col(c).isNotNull()).select(c, f"{c}_index").distinct()
+        # Codes fitted on training rows; null and unseen values take the modal index 0.
+        codes = index_by_frequency(train.select(c).where(F.col(c).isNotNull()), [c]).distinct()
         indexed = join_on(indexed, codes, [c], "left").withColumn(
             f"{c}_index", F.coalesce(F.col(f"{c}_index"), F.lit(0.0)))
     indexed = indexed.withColumn("label", F.col(LABEL).cast("double")).withColumns(

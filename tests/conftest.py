@@ -25,12 +25,16 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "testdata", "odd") \
-        if not os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")) \
-        else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 @pytest.fixture(scope="session")
 def con(data_dir):
     from tests.helpers import duck
     return duck(data_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_con(odd_dir):
+    from tests.helpers import duck
+    return duck(odd_dir)

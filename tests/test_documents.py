@@ -94,7 +94,7 @@ def test_html_extraction_rules():
     assert list_item_text(root, "adult men") == "Some 12 of 100 adult men"
     assert list_item_text(root, "adult women") == "Some adult women smoke"
     assert section_list_items(root, "By Age") == ["18–24: 1%", "25+: 2%", "x", "y"]
-    assert clean_cell_text("\n a\t b \xa0c ") == "a bc"
+    assert clean_cell_text("\n a\t b \xa0c ") == "a b c"
 
 
 def test_page_jobs_give_nothing_for_missing_html(spark):

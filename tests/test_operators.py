@@ -51,7 +51,7 @@ def test_histogram_counts_sum_and_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (11.0, 5.0), (None, 5.0)], "a double, b double")
     h = profile.histogram(df, ["a", "b"], bins=10).collect()
     a = sorted((r for r in h if r["column_name"] == "a"), key=lambda r: r["bin"])
-    assert sum(r["count"] for r in a) == 3 and a[9]["count"] == 1 and a[0]["count"] == 2
+    assert sum(r["count"] for r in a) == 3 and [r["count"] for r in a] == [1, 1, 0, 0, 0, 0, 0, 0, 0, 1]
     b = [r for r in h if r["column_name"] == "b"]
     assert len(b) == 10 and sum(r["count"] for r in b) == 4
     assert [r["count"] for r in sorted(b, key=lambda r: r["bin"])][0] == 4
@@ -202,3 +202,46 @@ def test_infer_sql_types(spark):
                                "a string, b string, c string, d string")
     got = {r["column_name"]: (r["sql_type"], r["non_null"]) for r in infer_sql_types(df).collect()}
     assert got == {"a": ("VARCHAR(6)", 2), "b": ("INTEGER", 2), "c": ("REAL", 2), "d": ("VARCHAR(0)", 0)}
+
+
+def test_union_all_fills_missing_columns(spark):
+    a = spark.createDataFrame([(1, "x")], "k int, s string")
+    b = spark.createDataFrame([(2,), (2,)], "k int")
+    out = select.union_all([a, b]).orderBy("k").collect()
+    assert [(r["k"], r["s"]) for r in out] == [(1, "x"), (2, None), (2, None)]
+
+
+def test_apply_function_equals_band_expression(spark):
+    import pandas as pd
+    from tabprep.operators.udf import apply_function
+    from tabprep.plans.clinical import SMOKING_BY_AGE
+    df = spark.createDataFrame([(a,) for a in (10, 15, 17, 18, 44, 75, 90)], "age int")
+
+    def rate(age: pd.Series) -> pd.Series:
+        def one(a):
+            for lo, hi, r in SMOKING_BY_AGE:
+                if a >= lo and (hi is None or a <= hi):
+                    return r
+            return None
+        return age.map(one).astype("float64")
+
+    out = apply_function(df, rate, ["age"], "r_udf", "double").withColumn(
+        "r_expr", clean.band_rate(F.col("age"), SMOKING_BY_AGE)).collect()
+    for r in out:
+        assert (r["r_udf"] is None or math.isnan(r["r_udf"])) == (r["r_expr"] is None)
+        if r["r_expr"] is not None:
+            assert r["r_udf"] == pytest.approx(r["r_expr"])
+
+
+def test_cell_text_column_twin(spark):
+    from tabprep.functions.text import clean_cell_text as col_clean
+    from tabprep.operators.markup import clean_cell_text as py_clean
+    texts = ["\n a\t b \xa0c ", "x<b>y</b>", "  ", "\xa05.0 "]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(col_clean("t")).collect()] == [py_clean(t) for t in texts]
+
+
+def test_approx_quantiles_are_values(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(101)], "v double")
+    got = {r["p"]: r["value"] for r in profile.approx_quantiles(df, ["v"], [0.25, 0.5]).collect()}
+    assert abs(got[0.5] - 50) <= 1 and abs(got[0.25] - 25) <= 1

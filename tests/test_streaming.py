@@ -41,8 +41,13 @@ def test_word_counts_survive_restart(spark):
     for part in parts:
         part.coalesce(1).write.mode("append").parquet(landing)
         jobs.word_count_stream(spark, landing, schema, f"{root}/log", f"{root}/cp")
-    got = {r["word"]: r["count"] for r in jobs.token_counts(spark, f"{root}/log", 3).collect()}
-    assert got == {"a": 4, "b": 5, "": 3}
+    expected = {}
+    for _, _, _, line in rows:
+        for token in line.split(" "):
+            expected[token] = expected.get(token, 0) + 1
+    for least in (2, 3):
+        got = {r["word"]: r["count"] for r in jobs.token_counts(spark, f"{root}/log", least).collect()}
+        assert got == {w: n for w, n in expected.items() if n >= least}
 
 
 def test_cancellation_copies_count_once(spark):
