@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,10 +90,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def python_repr(col) -> Column:
+    """Text of ``repr(str)`` for common strings: backslash, tab, CR and LF
+    escaped; double quotes when the text holds a single quote but no double
+    quote, else single quotes with inner single quotes escaped."""
+    c = col if isinstance(col, Column) else F.col(col)
+    esc = F.regexp_replace(c, r"\\", r"\\\\")
+    for raw, shown in (("\t", r"\\t"), ("\n", r"\\n"), ("\r", r"\\r")):
+        esc = F.regexp_replace(esc, raw, shown)
+    double = F.instr(c, "'") > 0
+    double = double & (F.instr(c, '"') == 0)
+    single = F.concat(F.lit("'"), F.regexp_replace(esc, "'", r"\\'"), F.lit("'"))
+    return F.when(double, F.concat(F.lit('"'), esc, F.lit('"'))).otherwise(single)
+
+
 def format_pairs(df: DataFrame, word: str = "word", count: str = "count") -> DataFrame:
-    """``('word', n)`` text lines, the form of a Python tuple print."""
-    escaped = F.regexp_replace(F.regexp_replace(F.col(word), r"\\", r"\\\\"), "'", r"\\'")
-    return df.select(F.format_string("('%s', %d)", escaped, F.col(count)).alias("value"))
+    """``('word', n)`` text lines, as Python prints a (str, int) tuple."""
+    return df.select(F.format_string("(%s, %d)", python_repr(word), F.col(count)).alias("value"))
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> str:

@@ -10,7 +10,8 @@ from tabprep.session import build_session
 def spark():
     scratch = tempfile.mkdtemp(prefix="tabprep-test-")
     session = build_session("local[4]", app_name="tabprep-tests", shuffle_partitions=8,
-                            conf={"spark.driver.memory": "4g"})
+                            conf={"spark.driver.memory": "4g",
+                                  "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")

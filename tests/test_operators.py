@@ -245,3 +245,21 @@ def test_approx_quantiles_are_values(spark):
     df = spark.createDataFrame([(float(i),) for i in range(101)], "v double")
     got = {r["p"]: r["value"] for r in profile.approx_quantiles(df, ["v"], [0.25, 0.5]).collect()}
     assert abs(got[0.5] - 50) <= 1 and abs(got[0.25] - 25) <= 1
+
+
+def test_table_stage_replaces_outputs_and_drops_inputs(spark):
+    from tabprep.sources.catalog import table_stage
+    spark.createDataFrame([(1, 2.0), (2, None)], "k int, v double").write.mode("overwrite") \
+        .saveAsTable("stage_raw")
+    out = table_stage(spark, ["stage_raw"],
+                      lambda raw: {"stage_clean": select.drop_missing(raw)}, drop=["stage_raw"])
+    assert [r["k"] for r in out["stage_clean"].collect()] == [1]
+    assert not spark.catalog.tableExists("stage_raw")
+
+
+def test_pairs_print_like_python_tuples(spark):
+    from tabprep.sources.files import format_pairs
+    words = ["plain", "it's", 'say "hi"', "both ' \"", "back\\slash", "tab\there", "", "ünï"]
+    df = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, count long")
+    got = [r["value"] for r in format_pairs(df).collect()]
+    assert got == [str((w, i)) for i, w in enumerate(words)]
