@@ -15,7 +15,7 @@ from tabprep.operators.joins import enrich_outer
 from tabprep.operators.profile import group_mean, missing_counts
 from tabprep.operators.select import cast_columns, drop_missing, trim_strings
 from tabprep.session import scratch_dir
-from tabprep.sources.files import read_csv_typed, write_csv
+from tabprep.sources.files import read_csv, read_csv_typed, write_csv
 from tabprep.sources.tables import load_table
 
 PEOPLE = "census_people"
@@ -80,8 +80,8 @@ def prepare_census(spark: SparkSession, census_csv: str, rates: DataFrame,
               f"{out_path}/capital_gain_by_marital", single_file=True)
     wide = pairwise_products(complete, INTEGER_COLUMNS, squares=True)
     joined = enrich_outer(wide, rates, "marital_status", "marital_status_statistics")
-    write_csv(joined, f"{out_path}/census_enriched")
-    return joined
+    path = write_csv(joined, f"{out_path}/census_enriched")
+    return read_csv(spark, path, schema=joined.schema)
 
 
 def census_prep_frame(spark: SparkSession, census_csv: str, data_dir: str) -> DataFrame:

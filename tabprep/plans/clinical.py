@@ -23,7 +23,7 @@ from tabprep.operators.sample import sample_fraction as bernoulli
 from tabprep.operators.sample import split_exact, split_weighted as weighted_split
 from tabprep.operators.select import drop_sentinels, head
 from tabprep.session import scratch_dir
-from tabprep.sources.files import write_csv
+from tabprep.sources.files import read_csv, write_csv
 from tabprep.sources.sql import read_jdbc, write_jdbc
 from tabprep.sources.tables import load_table
 
@@ -161,12 +161,13 @@ def approx_skew_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_clinical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the clinical records and write them as CSV; returns the cleaned
-    rows."""
+    """Clean the clinical records and write them as CSV; returns the written
+    table read back with its declared schema, so the cleaning plan is not
+    evaluated a second time."""
     cleaned = clean_records(records(spark, data_dir))
     target = output_dir or scratch_dir(spark, "clean_clinical")
-    write_csv(cleaned, f"{target}/clinical_clean")
-    return cleaned
+    path = write_csv(cleaned, f"{target}/clinical_clean")
+    return read_csv(spark, path, schema=cleaned.schema)
 
 
 CLEAN_CLINICAL_SQL = """

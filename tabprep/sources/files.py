@@ -75,9 +75,14 @@ def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
               mode: str = "overwrite") -> str:
-    """Write CSV, replacing the folder; nulls become empty fields."""
+    """Write CSV, replacing the folder.  Nulls become empty fields and
+    empty strings are written quoted; Spark's reader parses both back as
+    null, so that distinction does not survive a CSV round trip.  Leading
+    and trailing spaces are kept (Spark's writer trims them by default)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", header).option("emptyValue", "").csv(path)
+    (out.write.mode(mode).option("header", header)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 

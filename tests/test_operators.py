@@ -263,3 +263,13 @@ def test_pairs_print_like_python_tuples(spark):
     df = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word string, count long")
     got = [r["value"] for r in format_pairs(df).collect()]
     assert got == [str((w, i)) for i, w in enumerate(words)]
+
+
+def test_csv_round_trip_keeps_nulls_quotes_and_doubles(spark):
+    import tempfile
+    from tabprep.sources.files import read_csv, write_csv
+    df = spark.createDataFrame([(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None)],
+                               "k int, s string, t string, d double")
+    path = write_csv(df, tempfile.mkdtemp(prefix="tabprep-csv-") + "/out")
+    back = read_csv(spark, path, schema=df.schema).orderBy("k").collect()
+    assert [tuple(r) for r in back] == [(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None)]
