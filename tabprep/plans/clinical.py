@@ -17,7 +17,7 @@ from tabprep.operators.clean import (clip, fill_values, impute_from_bands,
                                      scale_bands, skew_fill_values)
 from tabprep.operators.evaluate import robustness_eval as noisy_accuracy
 from tabprep.operators.evaluate import roc_auc as auc_of
-from tabprep.operators.profile import column_stats, group_mean, histogram, missing_counts
+from tabprep.operators.profile import column_stats, group_mean, group_rate, histogram, missing_counts
 from tabprep.operators.sample import assign_folds as deal_folds
 from tabprep.operators.sample import sample_fraction as bernoulli
 from tabprep.operators.sample import split_exact, split_weighted as weighted_split
@@ -320,3 +320,29 @@ def clinical_sql_roundtrip(spark: SparkSession, data_dir: str, url: str | None =
 
 
 CLINICAL_SQL_ROUNDTRIP_SQL = "SELECT * FROM heart_records"
+
+
+# Measurements whose 0 means "not measured" rather than a value.
+SENTINEL_ZERO = ["trestbps", "chol"]
+COVERED = ["trestbps", "chol", "smoke", "fbs", "prop", "nitr", "pro", "diuretic", "thaldur",
+           "thalach", "exang", "oldpeak", "slope", "painloc", "painexer"]
+
+
+def site_measurement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and measurement: records, measured records (not null, and
+    not the 0 sentinel where 0 means unmeasured) and their percentage."""
+    df = records(spark, data_dir)
+    cells = F.array(*[F.struct(F.lit(c).alias("measurement"),
+                               (F.col(c).isNotNull() & (F.col(c) != 0) if c in SENTINEL_ZERO
+                                else F.col(c).isNotNull()).alias("ok")) for c in COVERED])
+    long = df.select("site", F.explode(cells).alias("_c")).select("site", "_c.*")
+    return group_rate(long, ["site", "measurement"], F.col("ok"), "records", "measured",
+                      "pct_measured")
+
+
+SITE_MEASUREMENT_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT site, '{c}' AS measurement, count(*) AS records,
+  count(*) FILTER (WHERE {c} IS NOT NULL{f" AND {c} <> 0" if c in SENTINEL_ZERO else ""}) AS measured,
+  100.0 * count(*) FILTER (WHERE {c} IS NOT NULL{f" AND {c} <> 0" if c in SENTINEL_ZERO else ""}) / count(*)
+    AS pct_measured
+FROM heart_records GROUP BY site""" for c in COVERED)

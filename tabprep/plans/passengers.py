@@ -49,3 +49,35 @@ SELECT pclass, sex, count(*) AS passengers, count(*) FILTER (WHERE survived = 1)
        100.0 * count(*) FILTER (WHERE survived = 1) / count(*) AS pct_survived
 FROM passenger_list GROUP BY pclass, sex
 """
+
+
+# Titles kept as their own group; French forms folded into their English ones.
+COMMON_TITLES = ["Mr", "Mrs", "Miss", "Master"]
+TITLE_ALIASES = {"Mlle": "Miss", "Ms": "Miss", "Mme": "Mrs"}
+
+
+def title_of(name) -> F.Column:
+    """Title from 'Surname, Title. Given ...': common titles, their aliases,
+    'Rare' for any other title and null when the name has no title."""
+    raw = F.trim(F.regexp_extract(name, r",\s*([^.]+)\.", 1))
+    folded = raw
+    for alias, title in TITLE_ALIASES.items():
+        folded = F.when(raw == alias, F.lit(title)).otherwise(folded)
+    return F.when(raw == "", F.lit(None)).when(folded.isin(COMMON_TITLES), folded).otherwise(F.lit("Rare"))
+
+
+def passenger_title_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival percentage per name title."""
+    df = passengers(spark, data_dir).withColumn("title", title_of(F.col("name")))
+    return group_rate(df, ["title"], F.col("survived") == 1, "passengers", "survivors", "pct_survived")
+
+
+PASSENGER_TITLE_SURVIVAL_SQL = """
+WITH t AS (SELECT survived, trim(regexp_extract(name, ',\\s*([^.]+)\\.', 1)) AS raw FROM passenger_list),
+f AS (SELECT survived, CASE WHEN raw = '' THEN NULL
+                            WHEN raw IN ('Mlle', 'Ms') THEN 'Miss' WHEN raw = 'Mme' THEN 'Mrs'
+                            WHEN raw IN ('Mr', 'Mrs', 'Miss', 'Master') THEN raw ELSE 'Rare' END AS title FROM t)
+SELECT title, count(*) AS passengers, count(*) FILTER (WHERE survived = 1) AS survivors,
+       100.0 * count(*) FILTER (WHERE survived = 1) / count(*) AS pct_survived
+FROM f GROUP BY title
+"""
