@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.operators.profile import (bivariate_summary, box_stats as box_figures,
-                                       count_distinct, group_rate, histogram, shape, skewness,
-                                       value_counts as frequencies)
+                                       count_distinct, exact_quantiles, group_rate, histogram,
+                                       shape, skewness, value_counts as frequencies)
 from tabprep.operators.sample import sample_exact as exact_sample
 from tabprep.operators.sample import sample_fraction
 from tabprep.operators.select import with_row_id
@@ -235,3 +235,28 @@ SELECT p.reporting_airline, cause, flights_with_cause, minutes,
        CASE WHEN total > 0 THEN minutes / total END AS share
 FROM p JOIN t ON p.reporting_airline IS NOT DISTINCT FROM t.reporting_airline
 """
+
+
+def flight_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and exact median departure delay per scheduled departure hour
+    (local clock; 24:00 counts as hour 0) over distinct flights that were not
+    cancelled and have a delay."""
+    df = distinct_flights(flights(spark, data_dir).select(
+        "flight_id", "crs_dep_time", "cancelled", "dep_delay"))
+    df = df.where((F.col("cancelled") != 1) & F.col("dep_delay").isNotNull()).withColumn(
+        "dep_hour", (F.floor(F.col("crs_dep_time") / 100) % 24).cast("int"))
+    stats = df.groupBy("dep_hour").agg(F.count(F.lit(1)).alias("flights"),
+                                       F.avg("dep_delay").alias("mean_dep_delay"))
+    med = exact_quantiles(df, ["dep_delay"], [0.5], by=["dep_hour"]).select(
+        "dep_hour", F.col("value").alias("median_dep_delay"))
+    return stats.join(med, "dep_hour").select("dep_hour", "flights", "mean_dep_delay",
+                                              "median_dep_delay")
+
+
+FLIGHT_DELAY_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT ON (flight_id) * FROM flight_records),
+f AS (SELECT (floor(crs_dep_time / 100) % 24)::INT AS dep_hour, dep_delay FROM d
+      WHERE cancelled <> 1 AND dep_delay IS NOT NULL)
+SELECT dep_hour, count(*) AS flights, avg(dep_delay) AS mean_dep_delay,
+       quantile_cont(dep_delay, 0.5) AS median_dep_delay FROM f GROUP BY dep_hour
+"""

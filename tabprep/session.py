@@ -82,3 +82,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20,
+                           minimum: int = 8) -> int:
+    """A shuffle partition count that keeps each reduce task near
+    ``target_bytes`` of input; AQE coalesces small partitions at run time,
+    so erring high is cheap while erring low spills."""
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
