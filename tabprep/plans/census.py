@@ -66,27 +66,29 @@ FROM t GROUP BY marital_status
 
 
 def prepare_census(spark: SparkSession, census_csv: str, rates: DataFrame,
-                   out_path: str) -> DataFrame:
+                   out_path: str, mode: str = "errorifexists") -> DataFrame:
     """Read the headerless census CSV (key + the declared 15 columns), type,
     trim, report nulls, drop incomplete rows, report mean capital gain per
     status, add the 21 pairwise products and attach the lookup by full outer
-    join; writes the reports and the result as CSV under ``out_path``."""
+    join; writes the reports and the result as CSV under ``out_path``
+    (``mode="overwrite"`` replaces earlier output there)."""
     raw = read_csv_typed(spark, census_csv, KEYED_SCHEMA)
     typed = trim_strings(cast_columns(raw, T.FloatType, T.IntegerType()))
-    write_csv(missing_counts(typed), f"{out_path}/null_counts", single_file=True)
+    write_csv(missing_counts(typed), f"{out_path}/null_counts", single_file=True, mode=mode)
     complete = drop_missing(typed)
     write_csv(group_mean(complete, ["marital_status"], "capital_gain",
                          alias="average_capital_gain", count_alias="people"),
-              f"{out_path}/capital_gain_by_marital", single_file=True)
+              f"{out_path}/capital_gain_by_marital", single_file=True, mode=mode)
     wide = pairwise_products(complete, INTEGER_COLUMNS, squares=True)
     joined = enrich_outer(wide, rates, "marital_status", "marital_status_statistics")
-    path = write_csv(joined, f"{out_path}/census_enriched")
+    path = write_csv(joined, f"{out_path}/census_enriched", mode=mode)
     return read_csv(spark, path, schema=joined.schema)
 
 
 def census_prep_frame(spark: SparkSession, census_csv: str, data_dir: str) -> DataFrame:
     rates = load_table(spark, data_dir, RATES)
-    return prepare_census(spark, census_csv, rates, scratch_dir(spark, "census_prep"))
+    return prepare_census(spark, census_csv, rates, scratch_dir(spark, "census_prep"),
+                          mode="overwrite")
 
 
 _PAIRS = [(a, b) for i, a in enumerate(INTEGER_COLUMNS) for b in INTEGER_COLUMNS[i:]]

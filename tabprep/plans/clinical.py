@@ -303,17 +303,21 @@ def robustness_eval(spark: SparkSession, data_dir: str, std: float = 1.2, trials
 
 
 def clinical_sql_roundtrip(spark: SparkSession, data_dir: str, url: str | None = None,
-                           table: str = "HEART_RECORDS", partitions: int = 8) -> DataFrame:
+                           table: str = "HEART_RECORDS", partitions: int = 8,
+                           table_mode: str = "errorifexists") -> DataFrame:
     """Replace a SQL table with the records and read it back in parallel
     ranges of record_no.
 
     Without ``url`` the table goes to an embedded Derby database in a new
-    scratch folder (visible to this Spark process only).
+    scratch folder (visible to this Spark process only), where it is
+    replaced; a given database's table is replaced only with
+    ``table_mode="overwrite"``.
     """
     df = records(spark, data_dir)
     if url is None:
         url = f"jdbc:derby:{scratch_dir(spark, 'clinical_sql').replace('file:', '')}/db;create=true"
-    write_jdbc(df, url, table, mode="overwrite")
+        table_mode = "overwrite"
+    write_jdbc(df, url, table, mode=table_mode)
     back = read_jdbc(spark, url, table, partition_column=KEY, num_partitions=partitions)
     back = back.toDF(*[c.lower() for c in back.columns])
     return back.select(*[F.col(f.name).cast(f.dataType) for f in df.schema.fields])

@@ -191,15 +191,16 @@ def sample_exact(spark: SparkSession, data_dir: str, n: int = 100000, seed: int
 
 
 def export_sample(spark: SparkSession, csv_path: str, out_path: str, fraction: float = 0.01,
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, mode: str = "errorifexists") -> DataFrame:
     """Read a header CSV with every column as text, keep a Bernoulli sample
     decided by each row's content, and write it back as header CSV
-    (replacing the folder).  Returns the sample as written."""
+    (``mode="overwrite"`` replaces the folder).  Returns the sample as
+    written."""
     header = spark.read.option("header", True).csv(csv_path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     text = read_csv(spark, csv_path, schema=schema)
     sample = sample_fraction(text, fraction, seed)
-    write_csv(sample, out_path)
+    write_csv(sample, out_path, mode=mode)
     return read_csv(spark, out_path, schema=schema)
 
 

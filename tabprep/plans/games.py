@@ -353,7 +353,7 @@ def ingest_game_feed(spark: SparkSession, data_dir: str, target: str | None = No
     ingest_batch(spark, feed, target)
     games = read_games(spark, target)
     games.groupBy("season").agg(F.count(F.lit(1)).alias("games")) \
-        .write.mode("overwrite").parquet(f"{target}/season_counts")
+        .write.parquet(f"{target}/season_counts")
     return games
 
 

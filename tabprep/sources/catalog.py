@@ -1,4 +1,9 @@
-"""Catalog table stages: read named tables, transform, replace outputs."""
+"""Catalog table stages: read named tables, transform, write outputs.
+
+A stage only replaces or drops tables that stages of the same session
+created; any other existing table is left alone (replacing it is an
+error, and dropping it is skipped).
+"""
 
 from __future__ import annotations
 
@@ -6,17 +11,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MADE_BY_STAGES: set[str] = set()
+
 
 def table_stage(spark: SparkSession, inputs: Sequence[str],
                 fn: Callable[..., dict[str, DataFrame]], drop: Sequence[str] = ()) -> dict[str, DataFrame]:
     """Read the ``inputs`` catalog tables, call ``fn`` with them (in order),
-    drop the ``drop`` tables and replace each returned ``{name: frame}`` as a
-    managed table.  Outputs are written before any drop, so a failed stage
-    leaves its inputs in place."""
+    write each returned ``{name: frame}`` as a managed table, then drop the
+    ``drop`` tables that earlier stages made.  Outputs are written before any
+    drop, so a failed stage leaves its inputs in place."""
     frames = [spark.table(name) for name in inputs]
     outputs = fn(*frames)
     for name, frame in outputs.items():
-        frame.write.mode("overwrite").saveAsTable(name)
+        mode = "overwrite" if name in _MADE_BY_STAGES else "errorifexists"
+        frame.write.mode(mode).saveAsTable(name)
+        _MADE_BY_STAGES.add(name)
     for name in drop:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if name in _MADE_BY_STAGES and name not in outputs:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            _MADE_BY_STAGES.discard(name)
     return {name: spark.table(name) for name in outputs}

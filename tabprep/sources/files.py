@@ -74,9 +74,10 @@ def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool = False,
-              mode: str = "overwrite") -> str:
-    """Write CSV, replacing the folder.  Nulls become empty fields and
-    empty strings are written quoted; Spark's reader parses both back as
+              mode: str = "errorifexists") -> str:
+    """Write CSV; an existing folder is an error unless ``mode`` says to
+    replace it (pass ``overwrite`` only for folders made in the same run).
+    Nulls become empty fields and empty strings are written quoted; Spark's reader parses both back as
     null, so that distinction does not survive a CSV round trip.  Leading
     and trailing spaces are kept (Spark's writer trims them by default)."""
     out = df.coalesce(1) if single_file else df
@@ -86,7 +87,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     return path
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = ()) -> str:
     writer = df.write.mode(mode)
     if partition_by:
@@ -114,7 +115,7 @@ def format_pairs(df: DataFrame, word: str = "word", count: str = "count") -> Dat
     return df.select(F.format_string("(%s, %d)", python_repr(word), F.col(count)).alias("value"))
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a single string column as text lines."""
     df.write.mode(mode).text(path)
     return path

@@ -25,16 +25,18 @@ def upsert_by_key(target: DataFrame | None, rows: DataFrame, keys: Sequence[str]
     return keep_latest(merged, keys, order)
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None) -> str:
+def write_keyed(df: DataFrame, path: str, keys: Sequence[str], files: int | None = None,
+                mode: str = "errorifexists") -> str:
     """Write a copy hash-partitioned on ``keys`` and sorted by them."""
     parts = df.repartition(files, *keys) if files else df.repartition(*keys)
-    parts.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    parts.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
     return path
 
 
-def write_clustered(df: DataFrame, path: str, partition: str, sort: Sequence[str]) -> str:
+def write_clustered(df: DataFrame, path: str, partition: str, sort: Sequence[str],
+                    mode: str = "errorifexists") -> str:
     """Write a copy partitioned by ``partition`` folders and range-ordered by
     ``sort`` inside them."""
     (df.repartitionByRange(partition, *sort).sortWithinPartitions(partition, *sort)
-     .write.mode("overwrite").partitionBy(partition).parquet(path))
+     .write.mode(mode).partitionBy(partition).parquet(path))
     return path

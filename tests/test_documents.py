@@ -11,6 +11,7 @@ from tabprep.plans import games
 
 
 def _doc(pk, state, plays=None, players=None, home_box=None, away_box=None):
+    """A game document made up for the tests (teams and players are invented)."""
     return json.dumps({
         "gamePk": pk,
         "gameData": {"status": {"detailedState": state}, "game": {"season": "20212022"},
@@ -30,7 +31,7 @@ def test_stored_games_pick_earliest_valid_final(spark):
     from datetime import datetime as dt
     final = _doc(5, "Final")
     rows = [(1, 5, dt(2021, 10, 13, 1), _doc(5, "In Progress")),
-            (2, 5, dt(2021, 10, 13, 3), final[:40]),           # cut-off payload
+            (2, 5, dt(2021, 10, 13, 3), final[:40]),           # deliberately cut off for the test
             (3, 5, dt(2021, 10, 13, 4), final),
             (4, 5, dt(2021, 10, 13, 2), final),                # earlier landing time wins
             (5, 6, dt(2021, 10, 14), "[1, 2]"),                # not an object

@@ -247,14 +247,16 @@ def test_approx_quantiles_are_values(spark):
     assert abs(got[0.5] - 50) <= 1 and abs(got[0.25] - 25) <= 1
 
 
-def test_table_stage_replaces_outputs_and_drops_inputs(spark):
+def test_table_stage_chain_drops_only_its_own_tables(spark):
     from tabprep.sources.catalog import table_stage
-    spark.createDataFrame([(1, 2.0), (2, None)], "k int, v double").write.mode("overwrite") \
-        .saveAsTable("stage_raw")
-    out = table_stage(spark, ["stage_raw"],
-                      lambda raw: {"stage_clean": select.drop_missing(raw)}, drop=["stage_raw"])
+    spark.createDataFrame([(1, 2.0), (2, None)], "k int, v double").write.saveAsTable("stage_src")
+    first = table_stage(spark, ["stage_src"], lambda src: {"stage_raw": src})
+    assert first["stage_raw"].count() == 2
+    out = table_stage(spark, ["stage_raw"], lambda raw: {"stage_clean": select.drop_missing(raw)},
+                      drop=["stage_raw", "stage_src"])
     assert [r["k"] for r in out["stage_clean"].collect()] == [1]
     assert not spark.catalog.tableExists("stage_raw")
+    assert spark.catalog.tableExists("stage_src")
 
 
 def test_pairs_print_like_python_tuples(spark):
