@@ -53,7 +53,8 @@ def last_entry_wins_map(entries: Column, key_of, value_of) -> Column:
     """``map_from_entries`` of an array, where a repeated key keeps the later
     element (``map_from_entries`` itself rejects repeated keys)."""
     keyed = F.transform(entries, lambda e: F.struct(key_of(e).alias("k"), value_of(e).alias("v")))
+    # Keep an element unless the same key appears again later in the array.
     kept = F.filter(keyed, lambda e, i: ~F.exists(
-        F.slice(keyed, i + 2, F.greatest(F.size(keyed) - i - 1, F.lit(1))),
-        lambda later: later["k"] == e["k"]) | (i == F.size(keyed) - 1))
+        F.slice(keyed, i + 2, F.greatest(F.size(keyed), F.lit(1))),
+        lambda later: later["k"] == e["k"]))
     return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"])))

@@ -275,3 +275,14 @@ def test_csv_round_trip_keeps_nulls_quotes_and_doubles(spark):
     path = write_csv(df, tempfile.mkdtemp(prefix="tabprep-csv-") + "/out")
     back = read_csv(spark, path, schema=df.schema).orderBy("k").collect()
     assert [tuple(r) for r in back] == [(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None)]
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "g string, v double")
+    assert profile.describe(empty, ["v"]).first()["count"] == 0
+    assert profile.histogram(empty, ["v"]).count() == 0
+    assert ranking.positional_rank(empty, ["v"], rank_col="r").count() == 0
+    assert profile.skewness(empty, ["v"]).count() == 0
+    auc = roc_auc(spark.createDataFrame([], "label int, score double")).first()
+    assert auc["auc"] is None and auc["positives"] == 0
+    assert clean.mode_values(empty, ["v"]) == {"v": None}
