@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.operators.evaluate import roc_auc
-from tabprep.operators.features import index_by_frequency
+from tabprep.operators.features import value_codes
 from tabprep.operators.models import PairwiseProduct, forest
 from tabprep.operators.profile import join_on
 from tabprep.operators.sample import assign_folds, split_weighted
@@ -38,10 +38,13 @@ def survival_forest_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_weighted(df, {"train": 0.8, "test": 0.2}, SEED, key=[KEY])
     train = split.where(F.col("split") == "train")
     indexed = split
+    # Codes fitted on training rows, all text columns in one pass; null and
+    # unseen values take the modal index 0.
+    codes = value_codes(train, text, by_frequency=True)
     for c in text:
-        # Codes fitted on training rows; null and unseen values take the modal index 0.
-        codes = index_by_frequency(train.select(c).where(F.col(c).isNotNull()), [c]).distinct()
-        indexed = join_on(indexed, codes, [c], "left").withColumn(
+        mine = codes.where(F.col("column_name") == F.lit(c)).select(
+            F.col("value").alias(c), F.col("code").cast("double").alias(f"{c}_index"))
+        indexed = join_on(indexed, mine, [c], "left").withColumn(
             f"{c}_index", F.coalesce(F.col(f"{c}_index"), F.lit(0.0)))
     indexed = indexed.withColumn("label", F.col(LABEL).cast("double")).withColumns(
         {c: F.col(c).cast("double") for c in numeric})
