@@ -141,25 +141,24 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     by = list(by)
     long = long_values(df, cols, by)
     groups = [*by, NAME]
-    ranked = positional_rank(long, [VALUE], by=groups, rank_col="_q_rank")
-    counts = long.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    ranked = positional_rank(long, [VALUE], by=groups, rank_col="_q_rank", size_col="n")
+    # Keep only the rows at the closest ranks of some p; no join is needed
+    # because every row carries its group size.
+    rank = F.col("_q_rank")
+    near = F.lit(False)
+    for p in probs:
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        near = near | (rank == F.floor(pos)) | (rank == F.ceil(pos))
     wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"),
                                 (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
                        for p in probs])
-    pos = counts.select(*groups, "n", F.explode(wanted).alias("_w")) \
-        .select(*groups, "n", "_w.p", "_w.pos") \
-        .withColumn("_lo", F.floor("pos").cast("long")) \
-        .withColumn("_hi", F.ceil("pos").cast("long"))
-    sides = F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("_q_rank")),
-                    F.struct(F.lit(1).alias("side"), F.col("_hi").alias("_q_rank")))
-    need = pos.select(*groups, "n", "p", "pos", F.explode(sides).alias("_s")) \
-        .select(*groups, "n", "p", "pos", "_s.side", "_s._q_rank")
-    # One join of the ranked rows with the (small) table of wanted ranks.
-    picked = join_on(ranked.select(*groups, "_q_rank", VALUE), need, [*groups, "_q_rank"])
+    picked = ranked.where(near).select(*groups, "n", "_q_rank", VALUE, F.explode(wanted).alias("_w")) \
+        .select(*groups, "n", "_q_rank", VALUE, "_w.p", "_w.pos") \
+        .where((rank == F.floor("pos")) | (rank == F.ceil("pos")))
     out = picked.groupBy(*groups, "p").agg(
         F.first("pos").alias("pos"), F.first("n").alias("n"),
-        F.max(F.when(F.col("side") == 0, F.col(VALUE))).alias("_vlo"),
-        F.max(F.when(F.col("side") == 1, F.col(VALUE))).alias("_vhi"))
+        F.max(F.when(rank == F.floor("pos"), F.col(VALUE))).alias("_vlo"),
+        F.max(F.when(rank == F.ceil("pos"), F.col(VALUE))).alias("_vhi"))
     frac = F.col("pos") - F.floor("pos")
     value = F.when(frac == 0, F.col("_vlo")).otherwise(
         F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))

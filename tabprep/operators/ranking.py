@@ -38,12 +38,13 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
 
 
 def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
-                    rank_col: str = "rank") -> DataFrame:
+                    rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row within its ``by``
     group when sorted by ``order_by`` (ascending unless a sort Column is
     passed).  Rows that tie in every sort key get distinct consecutive
     positions in an arbitrary order.  Exact, and independent of the input
-    partitioning.
+    partitioning.  With ``size_col`` the group's row count is added too
+    (taken from the offsets table, without another pass over the data).
     """
     by = list(by)
     keys = [F.col(c).asc_nulls_first() for c in by] + [
@@ -57,19 +58,23 @@ def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
              .agg(F.count(F.lit(1)).alias("_pr_n"), F.min("_pr_mid").alias("_pr_first")))
     earlier = Window.partitionBy(*by).orderBy("_pr_pid").rowsBetween(
         Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
     spans = spans.withColumn(
-        "_pr_before", F.coalesce(F.sum("_pr_n").over(earlier), F.lit(0)))
-    spans = spans.select("_pr_pid", *by, "_pr_before", "_pr_first")
+        "_pr_before", F.coalesce(F.sum("_pr_n").over(earlier), F.lit(0))).withColumn(
+        "_pr_size", F.sum("_pr_n").over(whole))
+    spans = spans.select("_pr_pid", *by, "_pr_before", "_pr_first", "_pr_size")
     if not by:
         # One row per partition of the sort: bounded by the partition count.
         spans = F.broadcast(spans)
     spans = spans.select(*[F.col(c).alias(f"_pr_k_{c}") for c in ["_pr_pid", *by]],
-                         "_pr_before", "_pr_first")
+                         "_pr_before", "_pr_first", "_pr_size")
     cond = tagged["_pr_pid"] == spans["_pr_k__pr_pid"]
     for c in by:
         cond = cond & tagged[c].eqNullSafe(spans[f"_pr_k_{c}"])
     joined = tagged.join(spans, cond, "inner")
     ranked = joined.withColumn(
         rank_col, (F.col("_pr_before") + F.col("_pr_mid") - F.col("_pr_first")).cast("long"))
-    return ranked.drop("_pr_mid", "_pr_pid", "_pr_before", "_pr_first",
+    if size_col:
+        ranked = ranked.withColumn(size_col, F.col("_pr_size").cast("long"))
+    return ranked.drop("_pr_mid", "_pr_pid", "_pr_before", "_pr_first", "_pr_size",
                        *[f"_pr_k_{c}" for c in ["_pr_pid", *by]])
