@@ -88,11 +88,13 @@ def repair_out_of_range(df: DataFrame, cols: Iterable[str], upper=1) -> DataFram
 
 
 def skew_fill_values(df: DataFrame, cols: Sequence[str], threshold: float = 0.5,
-                     digits: int = 1, approx: bool = False) -> dict[str, float | None]:
+                     digits: int = 1, approx: bool = False,
+                     stats: dict[str, dict] | None = None) -> dict[str, float | None]:
     """Fill value per column: the mean rounded to ``digits`` when
     |sample-adjusted skewness| < threshold, else the median (exact by ranks,
-    or approximate)."""
-    stats = column_stats(df, cols)
+    or approximate).  ``stats`` may pass ``column_stats`` already computed
+    for these columns on ``df``."""
+    stats = stats if stats is not None else column_stats(df, cols)
     fills: dict[str, float | None] = {}
     need_median = []
     for c in cols:

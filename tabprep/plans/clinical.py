@@ -60,9 +60,13 @@ def clean_records(df: DataFrame, approx_median: bool = False) -> DataFrame:
     (modes, means/skewness, medians) and applied in one projection.
     """
     modes = mode_values(df, MODE_FILLED + FLAGS)
-    means = column_stats(df, MEAN_FILLED)
     clipped = clip(df, CLIP_BOUNDS)
-    skew_fills = skew_fill_values(clipped, SKEW_FILLED, approx=approx_median)
+    # Clipping touches only the skew-filled columns, so one aggregate over the
+    # clipped rows gives the means and the skewness statistics together.
+    stats = column_stats(clipped, MEAN_FILLED + SKEW_FILLED)
+    means = {c: stats[c] for c in MEAN_FILLED}
+    skew_fills = skew_fill_values(clipped, SKEW_FILLED, approx=approx_median,
+                                  stats={c: stats[c] for c in SKEW_FILLED})
     out = fill_values(clipped, {c: modes[c] for c in MODE_FILLED})
     out = out.withColumns({
         c: F.when(F.col(c).isNull() | (F.col(c) > 1), F.lit(modes[c]).cast("int")).otherwise(F.col(c))
