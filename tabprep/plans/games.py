@@ -188,6 +188,7 @@ def roster_rows(games: DataFrame) -> DataFrame:
 
 
 def game_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rostered players of every stored game with team and box-score ice times."""
     return roster_rows(stored_games(landings(spark, data_dir))).drop("season")
 
 
@@ -212,10 +213,12 @@ def play_rows(games: DataFrame, with_landing: bool = False) -> DataFrame:
 
 
 def game_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every play of every stored game, players keyed by id."""
     return play_rows(stored_games(landings(spark, data_dir)))
 
 
 def season_game_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored final games per season."""
     return games_table(spark, data_dir).groupBy("season").agg(F.count(F.lit(1)).alias("games"))
 
 
@@ -268,6 +271,7 @@ def invalid_landings(df: DataFrame) -> DataFrame:
 
 
 def invalid_feed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landings set aside because the payload is not a game document."""
     return invalid_landings(landings(spark, data_dir))
 
 
