@@ -24,7 +24,7 @@ from tabprep.operators.sample import split_exact, split_weighted as weighted_spl
 from tabprep.operators.select import drop_sentinels, head
 from tabprep.session import scratch_dir
 from tabprep.sources.files import read_csv, write_csv
-from tabprep.sources.sql import read_jdbc, write_jdbc
+from tabprep.sources.sql import embedded_derby_url, read_jdbc, write_jdbc
 from tabprep.sources.tables import load_table
 
 TABLE = "heart_records"
@@ -319,7 +319,7 @@ def clinical_sql_roundtrip(spark: SparkSession, data_dir: str, url: str | None =
     """
     df = records(spark, data_dir)
     if url is None:
-        url = f"jdbc:derby:{scratch_dir(spark, 'clinical_sql').replace('file:', '')}/db;create=true"
+        url = embedded_derby_url(spark, scratch_dir(spark, "clinical_sql"))
         table_mode = "overwrite"
     write_jdbc(df, url, table, mode=table_mode)
     back = read_jdbc(spark, url, table, partition_column=KEY, num_partitions=partitions)
