@@ -82,13 +82,17 @@ def group_mean(df: DataFrame, by: Sequence[str], col: str, alias: str | None = N
     return df.groupBy(*by).agg(*aggs)
 
 
-def value_counts(df: DataFrame, col: str, where=None, count_alias: str = "n") -> DataFrame:
-    """Frequencies of non-null values, most frequent first, ties by value."""
+def value_counts(df: DataFrame, col: str, where=None, count_alias: str = "n",
+                 order: str = "count") -> DataFrame:
+    """Frequencies of non-null values, most frequent first (ties by value),
+    or in value order with ``order="value"``."""
     if where is not None:
         df = df.where(where)
-    return (df.where(F.col(quote(col)).isNotNull()).groupBy(col)
-            .agg(F.count(F.lit(1)).alias(count_alias))
-            .orderBy(F.desc(count_alias), F.asc(col)))
+    counts = (df.where(F.col(quote(col)).isNotNull()).groupBy(col)
+              .agg(F.count(F.lit(1)).alias(count_alias)))
+    if order == "value":
+        return counts.orderBy(F.asc(col))
+    return counts.orderBy(F.desc(count_alias), F.asc(col))
 
 
 def group_rate(df: DataFrame, by: Sequence[str], condition, total_alias: str,
