@@ -67,3 +67,53 @@ def test_approx_quantile_rank_bounds(spark, data_dir):
     for r in joined.collect():
         half = r["n"] / 2
         assert r["below"] - 0.01 * r["n"] <= half <= r["not_above"] + 0.01 * r["n"]
+
+
+def _rank_ok(values, v, p, tol=0.01):
+    n = len(values)
+    below = sum(1 for x in values if x < v)
+    not_above = sum(1 for x in values if x <= v)
+    return v in values and below - tol * n <= p * n <= not_above + tol * n
+
+
+def test_approx_box_stats_bounds(spark, data_dir):
+    from collections import defaultdict
+    rows = flights.flights(spark, data_dir).where("arr_delay is not null").select("origin", "arr_delay").collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r["origin"]].append(r["arr_delay"])
+    for r in flights.approx_box_stats(spark, data_dir).collect():
+        vals = groups[r["origin"]]
+        assert r["n"] == len(vals)
+        for p, v in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            assert _rank_ok(vals, v, p)
+        iqr = r["q3"] - r["q1"]
+        out = sum(1 for x in vals if x < r["q1"] - 1.5 * iqr or x > r["q3"] + 1.5 * iqr)
+        assert r["outliers"] == out
+
+
+def test_approx_distinct_tails_within_five_percent(spark, data_dir):
+    exact = {r[0]: r[1] for r in flights.flights(spark, data_dir).where("tail_number is not null")
+             .groupBy("reporting_airline").agg(F.countDistinct("tail_number")).collect()}
+    for r in flights.approx_distinct_tails(spark, data_dir).collect():
+        if r["reporting_airline"] in exact:
+            assert abs(r["tails"] - exact[r["reporting_airline"]]) <= 0.05 * exact[r["reporting_airline"]]
+
+
+def test_approx_describe_bounds(spark, data_dir):
+    df = wine.samples(spark, data_dir).toPandas()
+    for r in wine.approx_describe_columns(spark, data_dir).collect():
+        vals = df[r["column_name"]].dropna().tolist()
+        assert r["count"] == len(vals)
+        for p, v in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            assert _rank_ok(vals, v, p)
+
+
+def test_approx_skew_fill_leaves_no_nulls_and_keeps_clipped_values(spark, data_dir):
+    out = clinical.approx_skew_fill(spark, data_dir)
+    assert out.where("trestbps is null or oldpeak is null").count() == 0
+    raw = clinical.records(spark, data_dir).select("record_no", "trestbps", "oldpeak")
+    joined = out.alias("o").join(raw.alias("r"), "record_no")
+    bad = joined.where("r.trestbps is not null and o.trestbps != greatest(r.trestbps, 100.0)").count()
+    bad += joined.where("r.oldpeak is not null and o.oldpeak != least(greatest(r.oldpeak, 0.0), 4.0)").count()
+    assert bad == 0
