@@ -117,3 +117,21 @@ def test_approx_skew_fill_leaves_no_nulls_and_keeps_clipped_values(spark, data_d
     bad = joined.where("r.trestbps is not null and o.trestbps != greatest(r.trestbps, 100.0)").count()
     bad += joined.where("r.oldpeak is not null and o.oldpeak != least(greatest(r.oldpeak, 0.0), 4.0)").count()
     assert bad == 0
+
+
+def test_order_store_copies_and_reload(spark, data_dir, tmp_path):
+    import os
+    from tabprep.plans import orders
+    rows = orders.deliveries(spark, data_dir)
+    root = str(tmp_path)
+    first = orders.load_orders(spark, rows, f"{root}/store_1", f"{root}/by_category_1")
+    again = orders.load_orders(spark, rows, f"{root}/store_2", f"{root}/by_category_2", existing=first)
+    a = sorted(map(tuple, first.select(*orders.ITEM_COLUMNS).collect()), key=repr)
+    b = sorted(map(tuple, again.select(*orders.ITEM_COLUMNS).collect()), key=repr)
+    assert a == b
+    folders = [d for d in os.listdir(f"{root}/by_category_2") if d.startswith("product_category=")]
+    categories = {r[0] for r in rows.select("product_category").distinct().collect()}
+    assert len(folders) == len({r[0] for r in first.select("product_category").distinct().collect()})
+    assert len(folders) <= len(categories)
+    clustered = spark.read.parquet(f"{root}/by_category_2")
+    assert clustered.count() == first.count()
