@@ -286,3 +286,28 @@ def test_empty_inputs(spark):
     auc = roc_auc(spark.createDataFrame([], "label int, score double")).first()
     assert auc["auc"] is None and auc["positives"] == 0
     assert clean.mode_values(empty, ["v"]) == {"v": None}
+
+
+def test_results_survive_repartition(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.choice([0, 1, 1]), float(rng.randint(0, 30))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, y int, v double")
+    other = df.repartition(7, "v")
+
+    def split(d):
+        return sorted(map(tuple, sample.split_exact(d, 0.2, 3, key=["id"], stratify="y")
+                          .select("id", "split").collect()))
+
+    def folds(d):
+        return sorted(map(tuple, sample.assign_folds(d, 4, 3, key=["id"], stratify="y")
+                          .select("id", "fold").collect()))
+
+    def quart(d):
+        return sorted(map(tuple, profile.exact_quantiles(d, ["v"], [0.1, 0.5, 0.9], by=["y"])
+                          .select("y", "p", "value").collect()))
+
+    assert split(df) == split(other)
+    assert folds(df) == folds(other)
+    assert quart(df) == quart(other)
+    assert sorted(r["id"] for r in sample.sample_fraction(df, 0.3, 5, key=["id"]).collect()) == \
+        sorted(r["id"] for r in sample.sample_fraction(other, 0.3, 5, key=["id"]).collect())
