@@ -23,7 +23,7 @@ def order_upsert_stream(spark: SparkSession, landing: str, schema: T.StructType,
     rows = landed_stream(spark, landing, schema)
     latest = F.max(F.struct("loaded_at", "load_id", *[c for c in ITEM_COLUMNS if c not in ORDER_KEYS]))
     agg = rows.groupBy(*ORDER_KEYS).agg(latest.alias("item"))
-    run_update_log(agg.select(*ORDER_KEYS, "item.*"), log_path, checkpoint)
+    run_update_log(agg.select(*ORDER_KEYS, "item.*"), log_path, checkpoint, ORDER_KEYS)
 
 
 def order_store(spark: SparkSession, log_path: str) -> DataFrame:
@@ -34,7 +34,8 @@ def word_count_stream(spark: SparkSession, landing: str, schema: T.StructType, l
                       checkpoint: str, text_col: str = "line") -> None:
     """Running counts of space-separated tokens."""
     tokens = split_tokens(landed_stream(spark, landing, schema), text_col)
-    run_update_log(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")), log_path, checkpoint)
+    run_update_log(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")), log_path, checkpoint,
+                   ["word"])
 
 
 def token_counts(spark: SparkSession, log_path: str, min_count: int = 3) -> DataFrame:
@@ -51,7 +52,7 @@ def cancellation_rate_stream(spark: SparkSession, landing: str, schema: T.Struct
     agg = unique.groupBy("day_of_week").agg(
         F.count(F.lit(1)).alias("flights"),
         F.sum(F.when(F.col("cancelled") == 1, 1).otherwise(0)).cast("long").alias("cancelled_flights"))
-    run_update_log(agg, log_path, checkpoint)
+    run_update_log(agg, log_path, checkpoint, ["day_of_week"])
 
 
 def cancellation_rates(spark: SparkSession, log_path: str) -> DataFrame:

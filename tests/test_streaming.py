@@ -60,3 +60,32 @@ def test_cancellation_copies_count_once(spark):
     got = {r["day_of_week"]: (r["flights"], r["cancelled_flights"], r["pct_cancelled"])
            for r in jobs.cancellation_rates(spark, f"{root}/log").collect()}
     assert got == {1: (2, 1, 50.0), 2: (2, 0, 0.0)}
+
+
+def test_log_compaction_keeps_latest_versions(spark):
+    """Three drops, each run folded into a snapshot: the result read from
+    the snapshot plus later batches equals the result over the whole log,
+    and a snapshot is written once per new batch range."""
+    import os
+    from tabprep.streaming.runner import snapshot_root
+    rows = [(i, "f", i, line) for i, line in enumerate(["x y", "y", "z x", "x", "", "q y"])]
+    root = tempfile.mkdtemp(prefix="tabprep-stream-")
+    schema_str = "line_id long, file_name string, line_no int, line string"
+    schema = spark.createDataFrame([], schema_str).schema
+    landing, log = f"{root}/landing", f"{root}/log"
+    for cut in ((0, 2), (2, 4), (4, 6)):
+        spark.createDataFrame(rows[cut[0]:cut[1]], schema_str).coalesce(1).write.mode("append").parquet(landing)
+        jobs.word_count_stream(spark, landing, schema, log, f"{root}/cp")
+    jobs.word_count_stream(spark, landing, schema, log, f"{root}/cp")
+    snapshots = sorted(os.listdir(snapshot_root(log)))
+    assert snapshots == ["upto=0", "upto=1", "upto=2"]
+    expected = {}
+    for _, _, _, line in rows:
+        for token in line.split(" "):
+            expected[token] = expected.get(token, 0) + 1
+    got = {r["word"]: r["count"] for r in jobs.token_counts(spark, log, 1).collect()}
+    assert got == expected
+    from pyspark.sql import functions as F
+    whole = spark.read.parquet(log)
+    last = whole.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
+    assert {r["word"]: r["count"] for r in last.collect()} == expected
