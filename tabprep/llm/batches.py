@@ -33,6 +33,17 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def words(texts: pa.Array, word_bytes: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts (null: none), dictionary-encoded, and each text's
+    count.  ``word_bytes`` maps every byte to one of a word or to a space."""
+    clean = [b"" if t is None else t.encode().translate(word_bytes) for t in texts.to_pylist()]
+    split = pc.split_pattern(pa.array(clean, pa.binary()).cast(pa.string()), " ")
+    flat, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
+    real = pc.not_equal(flat, "")
+    counts = np.bincount(parents[real.to_numpy(zero_copy_only=False)], minlength=len(texts))
+    return flat.filter(real).dictionary_encode(), counts
+
+
 def worker_cached(key: str, make: Callable):
     """``make()``, kept for the next tasks of the same Python worker process.
 

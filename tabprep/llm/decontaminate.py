@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprep.llm.batches import spans, text_slices
+from tabprep.llm.batches import spans, text_slices, words
 from tabprep.session import scratch_dir
 from tabprep.sources.tables import load_table
 
@@ -30,16 +30,6 @@ INDEX = ("doc_ids array<bigint>, hashes array<bigint>, doc_words array<bigint>,
          "term_counts array<bigint>, positions binary")
 
 
-def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts (null: none), dictionary-encoded, and each text's count."""
-    clean = [b"" if t is None else t.encode().translate(WORD_BYTES) for t in texts.to_pylist()]
-    split = pc.split_pattern(pa.array(clean, pa.binary()).cast(pa.string()), " ")
-    flat, parents = split.flatten(), pc.list_parent_indices(split).to_numpy()
-    real = pc.not_equal(flat, "")
-    counts = np.bincount(parents[real.to_numpy(zero_copy_only=False)], minlength=len(texts))
-    return flat.filter(real).dictionary_encode(), counts
-
-
 def _doc_starts(counts: np.ndarray) -> np.ndarray:
     """First position of each document; gaps keep phrases from crossing documents."""
     return np.cumsum(counts + PHRASE + NEAR) - counts
@@ -51,7 +41,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     def index(batches):
         for batch in batches:
             for rows in text_slices(batch):
-                coded, counts = words(rows["text"])
+                coded, counts = words(rows["text"], WORD_BYTES)
                 codes = coded.indices.to_numpy().astype(np.int64)
                 place = spans(_doc_starts(counts), counts)
                 order = np.argsort(codes, kind="stable")
@@ -71,7 +61,7 @@ class Phrases:
     (-1: no term, in items of fewer words, which are one window)."""
 
     def __init__(self, items: list[tuple]):
-        coded, counts = words(pa.array([text for _, text in items], pa.string()))
+        coded, counts = words(pa.array([text for _, text in items], pa.string()), WORD_BYTES)
         self.terms, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         n = np.where(counts > 0, np.maximum(counts - PHRASE + 1, 1), 0)
         self.item = np.repeat(np.arange(len(items)), n)
