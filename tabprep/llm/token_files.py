@@ -34,8 +34,9 @@ END_OF_DOCUMENT = 2
 def compress(ids: np.ndarray, base: int, min_count: int = 64,
              step: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols, in rounds from the most frequent
-    pairs down to those seen ``min_count`` times.  Returns the symbols, the
-    rules (one pair per row) and the expansion length of each rule."""
+    pairs down to those seen ``min_count`` times, until a round saves less than
+    2%.  Returns the symbols, the rules (one pair per row) and the expansion
+    length of each rule."""
     symbols, rules, next_symbol = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], base
     lengths = np.ones(base, np.int64)
     least = None
@@ -63,7 +64,7 @@ def compress(ids: np.ndarray, base: int, min_count: int = 64,
             rules.append(new)
             lengths = np.concatenate([lengths, lengths[new].sum(1)])
             next_symbol += len(new)
-        if least == min_count:
+        if least == min_count and len(at) < len(symbols) / 50:
             break
     return symbols, np.concatenate(rules), lengths[base:]
 
