@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.batches import spans, text_slices, words
 from tabprep.llm.components import connected_components
-from tabprep.session import scratch_dir
+from tabprep.session import ensure_checkpoint_dir, scratch_dir
 from tabprep.sources.tables import load_table
 
 SHINGLE = 3
@@ -31,9 +31,9 @@ BUCKETS = 1 << 22
 WORD_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of every text.  A text of one or two words has
-    one shingle, a text without words none."""
+def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, one text after another, and each text's count.  A text
+    of one or two words has one shingle, a text without words none."""
     coded, counts = words(texts, WORD_BYTES)
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64,
                          len(coded.dictionary))
@@ -45,10 +45,20 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
         word = np.where(k < counts[doc], flat[first + k], np.uint64(k))
         value = (value ^ word) * np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(29)
+    return value, n
+
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Sorted distinct shingle hashes of every text."""
+    value, n = shingles(texts)
     ends = np.cumsum(n)
     return [np.unique(value[a:b]) for a, b in zip(ends - n, ends)]
 
 
+def _nodes(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """How common shingles are: for each of 4 million hash buckets the order of
     magnitude of its count, 0 for most.  A fixed-size summary of all documents,
@@ -58,10 +68,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         sizes = np.zeros(BUCKETS, np.int32)
         for batch in batches:
             for rows in text_slices(batch):
-                found = [s for s in shingle_sets(rows["text"]) if len(s)]
-                if found:
-                    sizes += np.bincount((np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64),
-                                         minlength=BUCKETS).astype(np.int32)
+                slots = (shingles(rows["text"])[0] % np.uint64(BUCKETS)).astype(np.int64)
+                sizes += np.bincount(slots, minlength=BUCKETS).astype(np.int32)
         often = np.flatnonzero(sizes > 3 + 3 * sizes.mean())
         yield pa.RecordBatch.from_arrays([pa.array(often.astype(np.int32)), pa.array(sizes[often].astype(np.int64))],
                                          ["bucket", "n"])
@@ -99,36 +107,44 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
                     keys.append(np.sort(np.partition(order, few - 1)[:few] if len(s) > few else order).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)),
-                     pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "keys"])
+                     rows["text_hash"], pa.array(_nodes(sets)), pa.array(keys, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "text_hash", "node", "keys"])
+
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        describe, "doc_id bigint, n_shingles bigint, text_hash bigint, node bigint, keys array<bigint>")
 
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>")
 
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (``a``, ``b``: nodes) whose whole sets are similar.
 
-def _linked(pairs: DataFrame, docs: DataFrame, work: str) -> DataFrame:
-    """Those of the pairs (``a``, ``b``: nodes) whose whole sets are similar."""
+    One text of each node is read again.  Its shingles travel as 32-bit hashes,
+    which can misjudge an overlap by one, and that rarely and in long texts only.
+    """
     spark = docs.sparkSession
-    pairs.write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-    pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().write.parquet(f"{work}/nodes")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    texts = classes.select("node", "text_hash").join(nodes, "node").groupBy("node").agg(F.min("text_hash").alias("hash"))
+    # A bitmap of fixed size keeps most texts that no pair needs out of the work.
+    bits = np.zeros(BUCKETS, bool)
+    slots = texts.select(F.pmod("hash", F.lit(BUCKETS)).cast("int").alias("slot")).distinct().toArrow()
+    bits[slots["slot"].to_numpy()] = True
+    needed = spark.sparkContext.broadcast(bits)
 
     def sets(batches):
         for batch in batches:
             for rows in text_slices(batch):
+                rows = rows.filter(pa.array(needed.value[rows["hash"].to_numpy() % BUCKETS]))
                 found = shingle_sets(rows["text"])
+                grams = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array([xxhash.xxh3_64_intdigest(s) for s in found], np.uint64).view(np.int64)),
-                     pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))], ["node", "grams"])
-
-    rows = (docs.select("text").mapInArrow(sets, "node bigint, grams array<bigint>")
-            .join(spark.read.parquet(f"{work}/nodes"), "node").dropDuplicates(["node"]))
-    rows.write.parquet(f"{work}/rows")
-    rows = spark.read.parquet(f"{work}/rows")
-    side = lambda c: rows.select(F.col("node").alias(c), F.col("grams").alias(f"{c}_grams"))
+                    [pa.array(_nodes(found)), pa.array([len(s) for s in found], pa.int64()),
+                     pa.array(grams, pa.list_(pa.int32()))], ["node", "n", "grams"])
+
+    rows = (docs.select("text", F.xxhash64("text").alias("hash"))
+            .mapInArrow(sets, "node bigint, n bigint, grams array<int>").dropDuplicates(["node"]))
+    side = lambda c: rows.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("grams").alias(f"{c}_grams"))
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_reaches(overlap, F.size("a_grams"), F.size("b_grams"))).select("a", "b"))
+            .where(_reaches(overlap, F.col("a_n"), F.col("b_n"))).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -140,6 +156,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     count as documents but never name a component that has another id.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     work = scratch_dir(spark, "shingle-join")
     shingle_classes(docs).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
@@ -153,8 +170,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     cells = spark.read.parquet(f"{work}/cells")
 
     stars = (cells.where((F.col("node") != F.col("hub_node")) & _bounded("", "hub_"))
-             .select(F.col("node").alias("a"), F.col("hub_node").alias("b")).distinct())
-    links = _linked(stars, docs, f"{work}/stars").checkpoint()
+             .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
+             .checkpoint())
+    links = _linked(stars, classes, docs).checkpoint()
     labels = connected_components(links)
 
     # Rows of a block that are still apart are compared with each other.
@@ -166,8 +184,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     rest = (left.join(right, "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_label") != F.col("b_label"))
                                           & _bounded("a_", "b_"))
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    more = _linked(rest, docs, f"{work}/rest").checkpoint()
-    if not more.isEmpty():
+    rest = rest.join(stars, ["a", "b"], "left_anti").checkpoint()
+    more = None if rest.isEmpty() else _linked(rest, classes, docs).checkpoint()
+    if more is not None and not more.isEmpty():
         labels = connected_components(links.union(more))
 
     nodes = classes.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc"))
@@ -176,7 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = nodes.join(first, "label").select("node", "component_id")
     # Empty documents share a node but no component.
     key = F.when(F.col("n_shingles") > 0, F.col("node"))
-    return (classes.drop("keys").withColumn("node", key).join(named, "node", "left")
+    return (classes.drop("keys", "text_hash").withColumn("node", key).join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
