@@ -3,35 +3,31 @@ flattening maps and arrays.
 
 Maps keyed by player id are declared as ``MapType``; inferring them would
 create one struct field per player.  Parsing is ``from_json`` in permissive
-mode with a corrupt-record column, so a truncated or non-object payload is
-flagged instead of failing the job.
+mode; whether a payload is a document at all is decided from its text alone, so
+one field of a wrong type does not lose the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
+def is_json_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing after it.
 
-def with_corrupt_column(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+    The text is read as the only element of a list whose fields may hold
+    anything, so neither types nor missing fields matter."""
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
+    return F.coalesce((F.size(read) == 1) & read[0].isNotNull(), F.lit(False))
 
 
 def parse_documents(df: DataFrame, col: str, schema: T.StructType, out: str = "doc") -> DataFrame:
     """Add ``out``: the JSON text of ``col`` parsed with ``schema``, null when
-    the text is not one JSON object.  Unparseable text is detected by the
-    corrupt-record column, not by guessing from missing fields."""
-    parsed = F.from_json(F.col(col), with_corrupt_column(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    tmp = df.withColumn("_parsed", parsed)
-    ok = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT}").isNull()
-    fields = [F.col(f"_parsed.{f.name}").alias(f.name) for f in schema.fields]
-    return tmp.withColumn(out, F.when(ok, F.struct(*fields))).drop("_parsed")
+    the text is not one JSON object.  A field of another type than declared is
+    null; the rest of its document stays."""
+    parsed = F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"})
+    return df.withColumn(out, F.when(is_json_object(F.col(col)), parsed))
 
 
 def find_documents(df: DataFrame, equals: dict[str, object], fields: dict[str, str]) -> DataFrame:
@@ -43,12 +39,6 @@ def find_documents(df: DataFrame, equals: dict[str, object], fields: dict[str, s
     return df.where(cond).select(*[F.col(p).alias(a) for a, p in fields.items()])
 
 
-def map_entries_rows(df: DataFrame, map_col: Column, keep: Sequence, key: str = "key",
-                     value: str = "value") -> DataFrame:
-    """One row per map entry, with the ``keep`` columns."""
-    return df.select(*keep, F.explode(map_col).alias(key, value))
-
-
 def last_entry_wins_map(entries: Column, key_of, value_of) -> Column:
     """``map_from_entries`` of an array, where a repeated key keeps the later
     element (``map_from_entries`` itself rejects repeated keys)."""

@@ -3,10 +3,12 @@
 import json
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tabprep.operators.joins import concat_columns
 from tabprep.operators.markup import clean_cell_text, find_table, list_item_text, parse_html, \
     section_list_items, table_rows
-from tabprep.operators.nested import last_entry_wins_map
+from tabprep.operators.nested import last_entry_wins_map, parse_documents
 from tabprep.plans import games
 
 
@@ -103,3 +105,22 @@ def test_page_jobs_give_nothing_for_missing_html(spark):
     pages = spark.createDataFrame([(1, PAGE), (2, None), (3, "<p>no table")], "page_id long, html string")
     rows = extract_table_rows(pages, "Daily smokers aged 15 and over").collect()
     assert [(r["page_id"], r["row_no"]) for r in rows] == [(1, 1), (1, 2)]
+
+
+def test_one_ill_typed_field_does_not_lose_its_document(spark):
+    # Made-up payloads: a field of a wrong type, trailing text, two objects, no object.
+    texts = ['{"a": 1, "b": [{"c": 1}, {"c": "x"}]}', '{"a": "x", "b": [{"c": 2}]}', '{"a": 1} stray',
+             '{"a": 1}, {"a": 2}', '[1]', '{"a": 1', "null", "", None]
+    schema = T.StructType.fromDDL("a int, b array<struct<c: int>>")
+    docs = parse_documents(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string"), "t", schema)
+    got = {r["i"]: r["doc"] for r in docs.collect()}
+    assert got[0]["a"] == 1 and got[0]["b"][0]["c"] == 1
+    assert got[1]["a"] is None and got[1]["b"][0]["c"] == 2
+    assert all(got[i] is None for i in range(2, 9))
+
+
+def test_concat_columns_keeps_rows_of_both_sides(spark):
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string")
+    extra = spark.createDataFrame([(2, 20), (3, 30)], "k int, y int")
+    got = {tuple(r) for r in concat_columns(base, extra, "k").collect()}
+    assert got == {(1, "a", None), (2, "b", 20), (3, None, 30)}
