@@ -1,14 +1,15 @@
 """Link documents whose sets of 3-word shingles are nearly equal.
 
-The documents and their shingles form a sparse matrix.  Two rows can only be
-similar enough if they meet early in an order with rare shingles first, so the
-matrix is multiplied with its transpose on those columns alone, one block per
-shingle.  Sizes and positions bound the overlap of a pair; pairs below the
-bound are discarded, the others get their exact overlap from the whole rows.
-
-Within a block all rows first meet the row with the fewest rare shingles.  Rows
-that this already connects need no further comparison, which keeps a group of
-many near copies from being multiplied out.
+The documents and their shingles form a sparse matrix that is multiplied with
+its transpose block by block.  The columns of documents of about one size are
+dealt into blocks.  The size bounds how many entries two similar rows can
+differ in, and there are more blocks than that: similar rows are equal in at
+least one block.  Only pairs that meet in an equal block get their overlap
+counted over the whole rows; the others are below the bound.
+
+Within an equal block all rows first meet one of them.  Rows that this already
+connects need no further comparison, which keeps a group of many near copies
+from being multiplied out.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tabprep.sources.tables import load_table
 SHINGLE = 3
 PERCENT = 90
 BUCKETS = 1 << 22
+RANGES = 64
 #: ASCII white space becomes a space, A-Z lower case; all other bytes stay.
 WORD_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -59,59 +61,79 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
 
 
-def common_shingles(docs: DataFrame) -> np.ndarray:
-    """How common shingles are: for each of 4 million hash buckets the order of
-    magnitude of its count, 0 for most.  A fixed-size summary of all documents,
-    used only to put rare shingles first."""
+def _most_differences(size: int) -> int:
+    """Entries in which two similar sets of at most ``size`` shingles can differ."""
+    return 2 * size * (100 - PERCENT) // (100 + PERCENT)
 
-    def count(batches):
-        sizes = np.zeros(BUCKETS, np.int32)
-        for batch in batches:
-            for rows in text_slices(batch):
-                slots = (shingles(rows["text"])[0] % np.uint64(BUCKETS)).astype(np.int64)
-                sizes += np.bincount(slots, minlength=BUCKETS).astype(np.int32)
-        often = np.flatnonzero(sizes > 3 + 3 * sizes.mean())
-        yield pa.RecordBatch.from_arrays([pa.array(often.astype(np.int32)), pa.array(sizes[often].astype(np.int64))],
-                                         ["bucket", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "bucket int, n bigint")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
-    levels = np.zeros(BUCKETS, np.uint8)
-    levels[found["bucket"].to_numpy()] = np.log2(found["n"].to_numpy()) + 1
-    return levels
+def size_limits(size: int) -> list[int]:
+    """Largest set sizes of the classes in which a set of this size meets similar
+    ones: its own and, if a similar set can be too large for that, the next."""
+    limit = 1
+    while limit < size:
+        limit += (limit + 1) // 2
+    return [limit] if PERCENT * (limit + 1) > 100 * size else [limit, limit + (limit + 1) // 2]
 
 
-def _reaches(overlap: Column, n: Column, other: Column) -> Column:
-    return 100 * overlap >= PERCENT * (n + other - overlap)
+def block_keys(grams: np.ndarray) -> np.ndarray:
+    """Hashes of the blocks of a row (its sorted shingle hashes).  Two similar rows
+    have at least one in common.
+
+    Blocks are equal ranges of hashes.  There are some more than needed, so that
+    blocks with few entries, which many rows share, can mostly be left out.
+    """
+    sums, keys = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)]), []
+    for limit in size_limits(len(grams)) if len(grams) else ():
+        most = _most_differences(limit)
+        if not most:
+            continue  # Only equal sets are similar, and those are one row.
+        blocks = most + 1 + (most + 15) // 16
+        borders = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
+        edges = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
+        key = (sums[edges[1:]] - sums[edges[:-1]]) ^ (np.arange(blocks, dtype=np.uint64) << np.uint64(32) | np.uint64(limit))
+        key *= np.uint64(0x9E3779B97F4A7C15)
+        full = np.diff(edges) > 2
+        # Similar rows are equal in blocks - most blocks; if fewer are sparse, a full one is among them.
+        keys.append(key[full] if blocks - full.sum() < blocks - most else key)
+    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def _bounded(a: str, b: str) -> Column:
-    """Whether a pair can be similar whose first common shingle is at these positions."""
-    n, m = F.col(f"{a}n"), F.col(f"{b}n")
-    return _reaches(F.least(n - F.col(f"{a}at"), m - F.col(f"{b}at")), n, m)
+def _reaches(overlap: Column, n: Column, other: Column) -> Column:
+    return 100 * overlap >= PERCENT * (n + other - overlap)
 
 
 def shingle_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``node``, equal for equal shingle sets, and the
-    rare shingles (``keys``) by which similar sets must meet."""
-    levels = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    hashes of its blocks (``keys``), of which similar sets share one; ``spread``
+    counts its shingles in 64 ranges of hashes."""
+
+    borders = np.arange(1, RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
 
     def describe(batches):
         for batch in batches:
             for rows in text_slices(batch):
                 sets = shingle_sets(rows["text"])
-                keys = []
-                for s in sets:
-                    order = levels.value[s % np.uint64(BUCKETS)].astype(np.uint64) << np.uint64(58) | s >> np.uint64(6)
-                    few = len(s) * (100 - PERCENT) // 100 + 1
-                    keys.append(np.sort(np.partition(order, few - 1)[:few] if len(s) > few else order).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                     rows["text_hash"], pa.array(_nodes(sets)), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "text_hash", "node", "keys"])
+                    [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), rows["text_hash"],
+                     pa.array(_nodes(sets)), pa.array([block_keys(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array([np.diff(np.searchsorted(s, borders), prepend=0, append=len(s)) for s in sets],
+                              pa.list_(pa.int32()))],
+                    ["doc_id", "n_shingles", "text_hash", "node", "keys", "spread"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, text_hash bigint, node bigint, keys array<bigint>")
+        describe, "doc_id bigint, n_shingles bigint, text_hash bigint, node bigint, keys array<bigint>, "
+                  "spread array<int>")
+
+
+def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose overlap can be large enough: in every range of hashes it is
+    at most the smaller of the two counts."""
+    nodes = classes.select("node", "n_shingles", "spread").dropDuplicates(["node"])
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"{c}_n"),
+                                  F.col("spread").alias(f"{c}_spread"))
+    most = F.aggregate(F.zip_with("a_spread", "b_spread", lambda n, m: F.least(n, m)), F.lit(0), lambda total, n: total + n)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(_reaches(most, F.col("a_n"), F.col("b_n"))).select("a", "b"))
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -161,30 +183,24 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shingle_classes(docs).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
 
-    cells = (classes.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "keys")
-             .dropDuplicates(["node"]).select("node", "n", F.posexplode("keys").alias("at", "key")))
-    hubs = (cells.groupBy("key").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("at", "node", "n")).alias("hub"))
-            .where("rows > 1").select("key", F.col("hub.node").alias("hub_node"), F.col("hub.at").alias("hub_at"),
-                                      F.col("hub.n").alias("hub_n")))
-    cells.join(hubs, "key").write.parquet(f"{work}/cells")
+    cells = (classes.where("n_shingles > 0").select("node", "keys").dropDuplicates(["node"])
+             .select("node", F.explode("keys").alias("key")))
+    hubs = cells.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    cells.join(hubs.drop("last"), "key").write.parquet(f"{work}/cells")
     cells = spark.read.parquet(f"{work}/cells")
 
-    stars = (cells.where((F.col("node") != F.col("hub_node")) & _bounded("", "hub_"))
-             .select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
-             .checkpoint())
-    links = _linked(stars, classes, docs).checkpoint()
+    stars = cells.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    links = _linked(_possible(stars, classes).checkpoint(), classes, docs).checkpoint()
     labels = connected_components(links)
 
     # Rows of a block that are still apart are compared with each other.
-    cells = cells.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    # The first row has met all others.
+    cells = cells.where("hub < node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = cells.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    cells = cells.join(mixed.select("key"), "key", "left_semi").select("key", "node", "n", "at", "label")
-    left, right = (cells.select("key", *[F.col(c).alias(f"{p}{c}") for c in ("node", "n", "at", "label")])
-                   for p in ("a_", "b_"))
-    rest = (left.join(right, "key").where((F.col("a_node") < F.col("b_node")) & (F.col("a_label") != F.col("b_label"))
-                                          & _bounded("a_", "b_"))
-            .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
-    rest = rest.join(stars, ["a", "b"], "left_anti").checkpoint()
+    cells = cells.join(mixed.select("key"), "key", "left_semi")
+    left, right = (cells.select("key", F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in "ab")
+    rest = left.join(right, "key").where("a < b and a_label <> b_label").select("a", "b").distinct()
+    rest = _possible(rest.join(stars, ["a", "b"], "left_anti"), classes).checkpoint()
     more = None if rest.isEmpty() else _linked(rest, classes, docs).checkpoint()
     if more is not None and not more.isEmpty():
         labels = connected_components(links.union(more))
@@ -195,7 +211,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = nodes.join(first, "label").select("node", "component_id")
     # Empty documents share a node but no component.
     key = F.when(F.col("n_shingles") > 0, F.col("node"))
-    return (classes.drop("keys", "text_hash").withColumn("node", key).join(named, "node", "left")
+    return (classes.select("doc_id", "n_shingles", "node").withColumn("node", key).join(named, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

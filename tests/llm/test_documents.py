@@ -226,3 +226,16 @@ def test_clauses_outweigh_words():
     assert outcome("the paper wrote idiot") == {"reported"}
     assert outcome("i will kill you") == {"threat", "menace"}
     assert outcome("") == outcome("a fine day") == set()
+
+
+def test_similar_shingle_sets_share_a_block():
+    random = np.random.default_rng(5)
+    for size in [*range(1, 60), 200, 1000, 5000]:
+        for _ in range(5):
+            both = random.integers(0, 1 << 64, size, np.uint64, endpoint=False)
+            other = (size * (100 - shingle_join.PERCENT)) // shingle_join.PERCENT
+            split = int(random.integers(0, other + 1))
+            extra = random.integers(0, 1 << 64, other, np.uint64, endpoint=False)
+            a, b = np.union1d(both, extra[:split]), np.union1d(both, extra[split:])
+            assert 100 * size >= shingle_join.PERCENT * (size + other)
+            assert np.array_equal(a, b) or np.intersect1d(*map(shingle_join.block_keys, (a, b))).size
