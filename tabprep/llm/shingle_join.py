@@ -8,8 +8,10 @@ least one block.  Only pairs that meet in an equal block get their overlap
 counted over the whole rows; the others are below the bound.
 
 Within an equal block all rows first meet one of them.  Rows that this already
-connects need no further comparison, which keeps a group of many near copies
-from being multiplied out.
+connects need no further comparison.  The others pair up only if their sketches
+allow it: 512 bits that tell whether an even or odd number of shingles fell on
+each.  Two sketches never differ in more bits than the sets in shingles, so
+no link is lost, and a group of many near copies is not multiplied out.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from tabprep.sources.tables import load_table
 SHINGLE = 3
 PERCENT = 90
 BUCKETS = 1 << 22
-RANGES = 64
+SKETCH_LONGS = 8
 #: ASCII white space becomes a space, A-Z lower case; all other bytes stay.
 WORD_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -98,16 +100,27 @@ def block_keys(grams: np.ndarray) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """Bits of the parity of the number of shingles that fall on each."""
+    slots = (grams >> np.uint64(20)) % np.uint64(64 * SKETCH_LONGS)
+    odd = np.bincount(slots.astype(np.int64), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _reaches(overlap: Column, n: Column, other: Column) -> Column:
     return 100 * overlap >= PERCENT * (n + other - overlap)
 
 
+def _can_link() -> Column:
+    """Whether the sets of ``a`` and ``b`` can be similar, going by their sketches."""
+    differ = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)),
+                 F.lit(0))
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))
+
+
 def shingle_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``node``, equal for equal shingle sets, and the
-    hashes of its blocks (``keys``), of which similar sets share one; ``spread``
-    counts its shingles in 64 ranges of hashes."""
-
-    borders = np.arange(1, RANGES, dtype=np.uint64) * np.uint64((1 << 64) // RANGES)
+    hashes of its blocks (``keys``), of which similar sets share one, and its ``sketch``."""
 
     def describe(batches):
         for batch in batches:
@@ -116,24 +129,18 @@ def shingle_classes(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), rows["text_hash"],
                      pa.array(_nodes(sets)), pa.array([block_keys(s) for s in sets], pa.list_(pa.int64())),
-                     pa.array([np.diff(np.searchsorted(s, borders), prepend=0, append=len(s)) for s in sets],
-                              pa.list_(pa.int32()))],
-                    ["doc_id", "n_shingles", "text_hash", "node", "keys", "spread"])
+                     pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "text_hash", "node", "keys", "sketch"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         describe, "doc_id bigint, n_shingles bigint, text_hash bigint, node bigint, keys array<bigint>, "
-                  "spread array<int>")
+                  "sketch array<bigint>")
 
 
-def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs whose overlap can be large enough: in every range of hashes it is
-    at most the smaller of the two counts."""
-    nodes = classes.select("node", "n_shingles", "spread").dropDuplicates(["node"])
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("n_shingles").alias(f"{c}_n"),
-                                  F.col("spread").alias(f"{c}_spread"))
-    most = F.aggregate(F.zip_with("a_spread", "b_spread", lambda n, m: F.least(n, m)), F.lit(0), lambda total, n: total + n)
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(_reaches(most, F.col("a_n"), F.col("b_n"))).select("a", "b"))
+def _side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+    """``rows`` as side ``name`` of a pair, with the columns ``more`` as they are."""
+    return rows.select(*more, *(F.col(c).alias(name if c == "node" else f"{name}_{c}")
+                                for c in rows.columns if c not in more))
 
 
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -163,9 +170,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
 
     rows = (docs.select("text", F.xxhash64("text").alias("hash"))
             .mapInArrow(sets, "node bigint, n bigint, grams array<int>").dropDuplicates(["node"]))
-    side = lambda c: rows.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("grams").alias(f"{c}_grams"))
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
+    return (pairs.join(_side(rows, "a"), "a").join(_side(rows, "b"), "b")
             .where(_reaches(overlap, F.col("a_n"), F.col("b_n"))).select("a", "b"))
 
 
@@ -190,17 +196,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     cells = spark.read.parquet(f"{work}/cells")
 
     stars = cells.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    links = _linked(_possible(stars, classes).checkpoint(), classes, docs).checkpoint()
+    sketches = classes.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"])
+    near = stars.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_can_link()).select("a", "b")
+    links = _linked(near.checkpoint(), classes, docs).checkpoint()
     labels = connected_components(links)
 
     # Rows of a block that are still apart are compared with each other.
     # The first row has met all others.
     cells = cells.where("hub < node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = cells.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    cells = cells.join(mixed.select("key"), "key", "left_semi")
-    left, right = (cells.select("key", F.col("node").alias(c), F.col("label").alias(f"{c}_label")) for c in "ab")
-    rest = left.join(right, "key").where("a < b and a_label <> b_label").select("a", "b").distinct()
-    rest = _possible(rest.join(stars, ["a", "b"], "left_anti"), classes).checkpoint()
+    cells = cells.join(mixed.select("key"), "key", "left_semi").drop("hub").join(sketches, "node")
+    rest = (_side(cells, "a", "key").join(_side(cells, "b", "key"), "key")
+            .where(F.expr("a < b and a_label <> b_label") & _can_link()).select("a", "b").distinct()
+            .join(stars, ["a", "b"], "left_anti").checkpoint())
     more = None if rest.isEmpty() else _linked(rest, classes, docs).checkpoint()
     if more is not None and not more.isEmpty():
         labels = connected_components(links.union(more))

@@ -204,6 +204,25 @@ def test_near_copies_link_like_brute_force(spark, nothing):
     assert shingle_join.similar_documents(nothing).count() == 0
 
 
+def test_group_of_near_copies_links_like_brute_force(spark):
+    random = np.random.default_rng(3)
+    texts = []
+    for i in range(150):  # made-up copies of one text, with one to four words changed
+        words = [f"t{j}" for j in range(150)]
+        for j in random.choice(150, 1 + i % 4, replace=False):
+            words[j] = f"x{random.integers(0, 1000)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[j:j + 3]) for j in range(len(w) - 2)} for w in map(str.split, texts)]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+    assert 1 < len(set(label)) < len(label)
+    got = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(label))
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = language.document_languages(spark, data_dir).join(docs, "doc_id").where("held_out")
