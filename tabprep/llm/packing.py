@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabprep.llm.batches import spans, text_slices
+from tabprep.llm.batches import SLICE_BYTES, spans, text_slices
 from tabprep.llm.tokens import encoder_factory
 from tabprep.session import scratch_dir
 from tabprep.sources.tables import load_table
@@ -104,7 +104,8 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
         tokens, part, ends = encoder(), TaskContext.get().partitionId(), {}
         kind = np.uint16 if len(tokens.token_bytes) <= 1 << 16 else np.uint32
         for batch in batches:
-            for rows in text_slices(batch):
+            # Smaller slices than elsewhere: the encoder holds many times a slice's size.
+            for rows in text_slices(batch, limit=SLICE_BYTES // 2):
                 ids, counts = tokens.encode(rows["text"], end_id)
                 stops = np.cumsum(counts) * np.dtype(kind).itemsize
                 starts = []
