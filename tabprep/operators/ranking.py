@@ -26,17 +26,6 @@ from pyspark.sql import functions as F
 from tabprep.session import ensure_checkpoint_dir
 
 
-def _col(c) -> Column:
-    return c if isinstance(c, Column) else F.col(c)
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
                     rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row within its ``by``

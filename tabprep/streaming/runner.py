@@ -101,14 +101,3 @@ def latest_versions(spark: SparkSession, log_path: str, keys: Sequence[str]) ->
     """The latest logged version of every key (highest batch id)."""
     latest, _, _ = _latest_with_batch(spark, log_path, keys)
     return latest.drop("batch_id")
-
-
-def latest_or_empty(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    try:
-        return latest_versions(spark, log_path, keys)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
-def ratio(num, den):
-    return F.lit(100.0) * num / den
