@@ -13,6 +13,10 @@ from tabprep.llm import decontaminate, line_dedup, packing, quality, shingle_joi
 from tabprep.session import scratch_dir
 from tabprep.sources.tables import load_table
 
+#: Near copies share this percentage of their shingles of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base rules and the rules learned from the labels."""
@@ -29,7 +33,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near copies.  Rows with
     the same id are one document; rows without an id stay."""
-    copies = shingle_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    linked = shingle_join.similar_documents(docs, COPY_WORDS, COPY_PERCENT)
+    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

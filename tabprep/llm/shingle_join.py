@@ -1,13 +1,14 @@
-"""Link documents whose sets of 3-word shingles are nearly equal.
+"""Link documents whose sets of word shingles are nearly equal.
 
-The documents and their shingles form a sparse matrix that is multiplied with
-its transpose block by block.  The columns of documents of about one size are
-dealt into blocks.  The size bounds how many entries two similar rows can
-differ in, and there are more blocks than that: similar rows are equal in at
-least one block.  Only pairs that meet in an equal block get their overlap
-counted over the whole rows; the others are below the bound.
+How many words a shingle has and how much of their union two sets must share
+are parameters.  All shingles have one common order, rare ones first.  Two
+similar sets differ in so few shingles that the first ones of both, as many as
+may be missing in the other and one more, have a shingle in common.  Only pairs
+that meet in such a key get their overlap counted over the whole sets; the
+others are below the bound.  The order decides how many pairs meet, not which
+are found, so frequencies are counted in a table of fixed size.
 
-Within an equal block all rows first meet one of them.  Rows that this already
+Of the sets with a common key all first meet one.  Sets that this already
 connects need no further comparison.  The others pair up only if their sketches
 allow it: 512 bits that tell whether an even or odd number of shingles fell on
 each.  Two sketches never differ in more bits than the sets in shingles, so
@@ -16,6 +17,8 @@ no link is lost, and a group of many near copies is not multiplied out.
 
 from __future__ import annotations
 
+import operator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -30,31 +33,32 @@ from tabprep.sources.tables import load_table
 SHINGLE = 3
 PERCENT = 90
 BUCKETS = 1 << 22
+COUNT_BITS = 20
 SKETCH_LONGS = 8
 #: ASCII white space becomes a space, A-Z lower case; all other bytes stay.
 WORD_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingles(texts: pa.Array, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles, one text after another, and each text's count.  A text
-    of one or two words has one shingle, a text without words none."""
+    of fewer than ``length`` words has one shingle, a text without words none."""
     coded, counts = words(texts, WORD_BYTES)
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64,
                          len(coded.dictionary))
-    flat = np.concatenate([hashes[coded.indices.to_numpy()], np.zeros(SHINGLE, np.uint64)])
-    n = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
+    flat = np.concatenate([hashes[coded.indices.to_numpy()], np.zeros(length, np.uint64)])
+    n = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
     first, doc = spans(np.cumsum(counts) - counts, n), np.repeat(np.arange(len(n)), n)
     value = np.zeros(len(first), np.uint64)
-    for k in range(SHINGLE):
+    for k in range(length):
         word = np.where(k < counts[doc], flat[first + k], np.uint64(k))
         value = (value ^ word) * np.uint64(0x9E3779B97F4A7C15)
         value ^= value >> np.uint64(29)
     return value, n
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of every text."""
-    value, n = shingles(texts)
+    value, n = shingles(texts, length)
     ends = np.cumsum(n)
     return [np.unique(value[a:b]) for a, b in zip(ends - n, ends)]
 
@@ -63,41 +67,34 @@ def _nodes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(s) for s in sets], np.uint64).view(np.int64)
 
 
-def _most_differences(size: int) -> int:
-    """Entries in which two similar sets of at most ``size`` shingles can differ."""
-    return 2 * size * (100 - PERCENT) // (100 + PERCENT)
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def size_limits(size: int) -> list[int]:
-    """Largest set sizes of the classes in which a set of this size meets similar
-    ones: its own and, if a similar set can be too large for that, the next."""
-    limit = 1
-    while limit < size:
-        limit += (limit + 1) // 2
-    return [limit] if PERCENT * (limit + 1) > 100 * size else [limit, limit + (limit + 1) // 2]
+def shingle_counts(docs: DataFrame, length: int = SHINGLE) -> np.ndarray:
+    """How many shingles of all texts fall on each slot of a table of fixed size."""
 
+    def count(batches):
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for rows in text_slices(batch):
+                total += np.bincount(_slots(shingles(rows["text"], length)[0]), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
-def block_keys(grams: np.ndarray) -> np.ndarray:
-    """Hashes of the blocks of a row (its sorted shingle hashes).  Two similar rows
-    have at least one in common.
+    parts = docs.select("text").mapInArrow(count, "counts binary").rdd
+    return np.zeros(1 << COUNT_BITS, np.int64) + parts.treeAggregate(
+        0, lambda total, row: total + np.frombuffer(row["counts"], np.int64), operator.add)
 
-    Blocks are equal ranges of hashes.  There are some more than needed, so that
-    blocks with few entries, which many rows share, can mostly be left out.
-    """
-    sums, keys = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)]), []
-    for limit in size_limits(len(grams)) if len(grams) else ():
-        most = _most_differences(limit)
-        if not most:
-            continue  # Only equal sets are similar, and those are one row.
-        blocks = most + 1 + (most + 15) // 16
-        borders = np.arange(1, blocks, dtype=np.uint64) * np.uint64((1 << 64) // blocks)
-        edges = np.concatenate([[0], np.searchsorted(grams, borders), [len(grams)]])
-        key = (sums[edges[1:]] - sums[edges[:-1]]) ^ (np.arange(blocks, dtype=np.uint64) << np.uint64(32) | np.uint64(limit))
-        key *= np.uint64(0x9E3779B97F4A7C15)
-        full = np.diff(edges) > 2
-        # Similar rows are equal in blocks - most blocks; if fewer are sparse, a full one is among them.
-        keys.append(key[full] if blocks - full.sum() < blocks - most else key)
-    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
+
+def rare_keys(grams: np.ndarray, counts: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The rarest shingles of a set (its sorted hashes).  Two similar, unequal sets
+    have at least one in common."""
+    n = len(grams)
+    if 100 * n // percent == n:
+        return np.zeros(0, np.int64)  # Only equal sets are similar, and those are one row.
+    # Of each set a similar one holds at least ``percent``, rounded up.
+    missing = n - -(-percent * n // 100)
+    return grams[np.argsort(counts[_slots(grams)], kind="stable")[:missing + 1]].view(np.int64)
 
 
 def sketch(grams: np.ndarray) -> np.ndarray:
@@ -107,28 +104,29 @@ def sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _reaches(overlap: Column, n: Column, other: Column) -> Column:
-    return 100 * overlap >= PERCENT * (n + other - overlap)
+def _reaches(overlap: Column, n: Column, other: Column, percent: int) -> Column:
+    return 100 * overlap >= percent * (n + other - overlap)
 
 
-def _can_link() -> Column:
+def _can_link(percent: int) -> Column:
     """Whether the sets of ``a`` and ``b`` can be similar, going by their sketches."""
     differ = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_LONGS)),
                  F.lit(0))
-    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n"))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("a_n") + F.col("b_n"))
 
 
-def shingle_classes(docs: DataFrame) -> DataFrame:
+def shingle_classes(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``node``, equal for equal shingle sets, and the
-    hashes of its blocks (``keys``), of which similar sets share one, and its ``sketch``."""
+    its rarest shingles (``keys``), of which similar sets share one, and its ``sketch``."""
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, length))
 
     def describe(batches):
         for batch in batches:
             for rows in text_slices(batch):
-                sets = shingle_sets(rows["text"])
+                sets = shingle_sets(rows["text"], length)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], pa.array([len(s) for s in sets], pa.int64()), rows["text_hash"],
-                     pa.array(_nodes(sets)), pa.array([block_keys(s) for s in sets], pa.list_(pa.int64())),
+                     pa.array(_nodes(sets)), pa.array([rare_keys(s, counts.value, percent) for s in sets], pa.list_(pa.int64())),
                      pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "text_hash", "node", "keys", "sketch"])
 
@@ -143,7 +141,7 @@ def _side(rows: DataFrame, name: str, *more: str) -> DataFrame:
                                 for c in rows.columns if c not in more))
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``: nodes) whose whole sets are similar.
 
     One text of each node is read again.  Its shingles travel as 32-bit hashes,
@@ -162,7 +160,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in text_slices(batch):
                 rows = rows.filter(pa.array(needed.value[rows["hash"].to_numpy() % BUCKETS]))
-                found = shingle_sets(rows["text"])
+                found = shingle_sets(rows["text"], length)
                 grams = [(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_nodes(found)), pa.array([len(s) for s in found], pa.int64()),
@@ -172,21 +170,21 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
             .mapInArrow(sets, "node bigint, n bigint, grams array<int>").dropDuplicates(["node"]))
     overlap = F.size(F.array_intersect("a_grams", "b_grams"))
     return (pairs.join(_side(rows, "a"), "a").join(_side(rows, "b"), "b")
-            .where(_reaches(overlap, F.col("a_n"), F.col("b_n"))).select("a", "b"))
+            .where(_reaches(overlap, F.col("a_n"), F.col("b_n"), percent)).select("a", "b"))
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that is
     reachable over links, of every document.
 
-    Two documents link if their sets share at least 90% of their union; equal
-    texts always do.  A document without words links with nothing.  Null ids
+    Two documents link if their sets of shingles of ``length`` words share at
+    least ``percent`` of their union; equal texts always do.  A document without words links with nothing.  Null ids
     count as documents but never name a component that has another id.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     work = scratch_dir(spark, "shingle-join")
-    shingle_classes(docs).write.parquet(f"{work}/classes")
+    shingle_classes(docs, length, percent).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
 
     cells = (classes.where("n_shingles > 0").select("node", "keys").dropDuplicates(["node"])
@@ -197,19 +195,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     stars = cells.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
     sketches = classes.select("node", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["node"])
-    near = stars.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_can_link()).select("a", "b")
-    links = _linked(near.checkpoint(), classes, docs).checkpoint()
+    near = stars.join(_side(sketches, "a"), "a").join(_side(sketches, "b"), "b").where(_can_link(percent)).select("a", "b")
+    links = _linked(near.checkpoint(), classes, docs, length, percent).checkpoint()
     labels = connected_components(links)
 
-    # Rows of a block that are still apart are compared with each other.
+    # Rows with a common key that are still apart are compared with each other.
     # The first row has met all others.
     cells = cells.where("hub < node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = cells.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     cells = cells.join(mixed.select("key"), "key", "left_semi").drop("hub").join(sketches, "node")
     rest = (_side(cells, "a", "key").join(_side(cells, "b", "key"), "key")
-            .where(F.expr("a < b and a_label <> b_label") & _can_link()).select("a", "b").distinct()
+            .where(F.expr("a < b and a_label <> b_label") & _can_link(percent)).select("a", "b").distinct()
             .join(stars, ["a", "b"], "left_anti").checkpoint())
-    more = None if rest.isEmpty() else _linked(rest, classes, docs).checkpoint()
+    more = None if rest.isEmpty() else _linked(rest, classes, docs, length, percent).checkpoint()
     if more is not None and not more.isEmpty():
         labels = connected_components(links.union(more))
 

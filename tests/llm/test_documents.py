@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tabprep.llm import (decontaminate, language, line_dedup, packing, quality, shingle_join, token_files,
                          token_lengths, toxicity)
 from tabprep.llm.tokens import tokenizer_file
@@ -247,14 +248,26 @@ def test_clauses_outweigh_words():
     assert outcome("") == outcome("a fine day") == set()
 
 
-def test_similar_shingle_sets_share_a_block():
+@pytest.mark.parametrize("percent", [90, 80])
+def test_similar_shingle_sets_share_a_key(percent):
     random = np.random.default_rng(5)
+    counts = random.integers(0, 50, 1 << shingle_join.COUNT_BITS)
     for size in [*range(1, 60), 200, 1000, 5000]:
         for _ in range(5):
             both = random.integers(0, 1 << 64, size, np.uint64, endpoint=False)
-            other = (size * (100 - shingle_join.PERCENT)) // shingle_join.PERCENT
+            other = (size * (100 - percent)) // percent
             split = int(random.integers(0, other + 1))
             extra = random.integers(0, 1 << 64, other, np.uint64, endpoint=False)
             a, b = np.union1d(both, extra[:split]), np.union1d(both, extra[split:])
-            assert 100 * size >= shingle_join.PERCENT * (size + other)
-            assert np.array_equal(a, b) or np.intersect1d(*map(shingle_join.block_keys, (a, b))).size
+            assert 100 * size >= percent * (size + other)
+            keys = [shingle_join.rare_keys(s, counts, percent) for s in (a, b)]
+            assert np.array_equal(a, b) or np.intersect1d(*keys).size
+
+
+def test_corpus_drops_copies_with_four_fifths_of_their_passages(spark):
+    base = [f"t{i}" for i in range(104)]  # 100 shingles of 5 words
+    rows = [(1, " ".join(base)), (2, " ".join(base + [f"new{i}" for i in range(25)])),
+            (3, " ".join(base + [f"other{i}" for i in range(26)])), (4, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Of the union document 2 shares 100 of 125 shingles with the first, document 3 100 of 126.
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3, 4}
