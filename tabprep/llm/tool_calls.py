@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabprep.operators.ranking import positional_rank
-from tabprep.session import ensure_checkpoint_dir, scratch_dir
+from tabprep.session import ensure_checkpoint_dir
 
 #: JSON schema types by the type names that Spark gives to parsed JSON values.
 JSON_TYPES = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
@@ -46,21 +46,37 @@ def argument_errors(arguments: str, tool: str, schemas: dict[str, dict]) -> Colu
 def dependency_levels(needs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``level`` of every ``node``: 0 if it needs nothing, else one more than the
     highest level that it needs.  ``needs`` has pairs (``node``, ``needed``) of
-    existing nodes.  Nodes in or behind a cycle have no row.  There is one round
-    for each level; its nodes are written, so nothing is computed twice."""
-    spark = needs.sparkSession
-    ensure_checkpoint_dir(spark)
-    work = scratch_dir(spark, "levels")
-    waiting, level = needs.distinct().checkpoint(), 0
-    ready = nodes.join(waiting.select("node"), "node", "left_anti")
+    existing nodes.  Nodes in or behind a cycle have no row.
+
+    In every round a link to a node with a single open need moves on to what that
+    one needs, so a chain takes as many rounds as its length has binary digits.
+    Only where nodes wait for several others that wait for several themselves
+    does a round settle one level.
+    """
+    ensure_checkpoint_dir(needs.sparkSession)
+    most = nodes.count()
+    zero = F.lit(0).cast("long")
+    # ``level`` is the least that the node can have.  Every node has a row that is not open.
+    links = needs.select("node", "needed", F.lit(1).cast("long").alias("steps"), zero.alias("level"),
+                         F.lit(True).alias("open")).union(
+        nodes.select("node", F.lit(None).cast("string"), zero, zero, F.lit(False))).distinct().checkpoint()
     while True:
-        ready.write.parquet(f"{work}/levels/level={level}")
-        done = spark.read.schema("node string").parquet(f"{work}/levels/level={level}")
-        if waiting.isEmpty() or done.isEmpty():
-            return spark.read.schema("node string, level int").parquet(f"{work}/levels")
-        still = waiting.join(done.withColumnRenamed("node", "needed"), "needed", "left_anti").checkpoint()
-        ready = waiting.select("node").distinct().join(still.select("node"), "node", "left_anti")
-        waiting, level = still, level + 1
+        state = links.groupBy("node").agg(F.max("level").alias("level"), F.count_if("open").alias("n_open"),
+                                          F.max(F.when(F.col("open"), F.struct("needed", "steps"))).alias("next"))
+        known = state.where("n_open <= 1").select(
+            F.col("node").alias("needed"), F.col("level").alias("below"), "next", F.lit(True).alias("met"))
+        met, steps = F.col("met").isNotNull(), F.col("steps") + F.coalesce("next.steps", zero)
+        # A way of as many steps as there are nodes runs in a cycle: it stays open and leads nowhere.
+        further = F.when(steps < most, F.col("next.needed"))
+        moved = links.join(known, "needed", "left").select(
+            "node", F.when(met, further).otherwise(F.col("needed")).alias("needed"), steps.alias("steps"),
+            F.when(met, F.greatest("level", F.col("steps") + F.col("below"))).otherwise(F.col("level")).alias("level"),
+            (F.col("open") & ~(met & F.col("next").isNull())).alias("open"), met.alias("met"))
+        links = moved.groupBy("node", "needed", "open").agg(
+            F.max("steps").alias("steps"), F.max("level").alias("level"), F.max("met").alias("met")).checkpoint()
+        if links.where("met").isEmpty():
+            return state.where("n_open = 0").select("node", F.col("level").cast("int").alias("level"))
+        links = links.drop("met")
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:

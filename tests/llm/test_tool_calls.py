@@ -1,6 +1,8 @@
 """Linking, ordering and checking of tool calls made up for the tests."""
 
-from tabprep.llm.tool_calls import link_tool_calls
+import random
+
+from tabprep.llm.tool_calls import dependency_levels, link_tool_calls
 
 SCHEMAS = {"add": {"properties": {"a": {"type": "integer"}, "b": {"type": "number"}}, "required": ["a"]}}
 CALLS = "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>"
@@ -27,3 +29,36 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert rows[1, "lost"]["status"] == "no call" and rows[1, "turn-6"]["status"] == "unanswered"
     assert rows[2, "late"]["errors"] == ["not an object"] and rows[2, "late"]["status"] == "unanswered"
     assert link_tool_calls(calls.where("false"), results.where("false"), SCHEMAS).count() == 0
+
+
+def levels(spark, needs, nodes):
+    pairs = spark.createDataFrame([(str(a), str(b)) for a, b in needs], "node string, needed string")
+    found = dependency_levels(pairs, spark.createDataFrame([(str(n),) for n in nodes], "node string")).collect()
+    assert len(found) == len({r["node"] for r in found})
+    return {int(r["node"]): r["level"] for r in found}
+
+
+def test_levels_match_plain_python(spark):
+    rng = random.Random(4)
+    needs = [(n, rng.randrange(max(0, n - 9), n)) for n in range(1, 60) for _ in range(rng.choice([0, 1, 1, 2, 3]))]
+    # Cycles of three, of one and of nodes with two needs each, and nodes behind them.
+    needs += [(60, 61), (61, 62), (62, 60), (63, 60), (63, 5), (64, 64), (65, 66), (65, 67), (66, 65), (66, 67),
+              (67, 65), (67, 66), (68, 65), (69, 68)]
+    expected = {}
+    for _ in range(70):
+        for n in range(70):
+            own = [b for a, b in needs if a == n]
+            if all(b in expected for b in own):
+                expected[n] = max((expected[b] + 1 for b in own), default=0)
+    assert set(expected) == set(range(60))
+    assert levels(spark, needs, range(70)) == expected
+
+
+def test_long_chain_takes_few_jobs(spark):
+    context = spark.sparkContext
+    context.setJobGroup("long-chain", "levels of a long chain")
+    try:
+        assert levels(spark, [(n, n - 1) for n in range(1, 150)], range(150)) == {n: n for n in range(150)}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("long-chain")) < 150
