@@ -111,6 +111,30 @@ def test_packing_places_every_token_once(docs, nothing, tokenizer):
     assert packing.pack(nothing).count() == 0
 
 
+def test_small_sources_keep_their_weight_and_are_mixed(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 1)
+    text = " ".join(f"w{i}" for i in range(700))
+    sources = ["big"] * 40 + ["named"] * 4 + ["x"] * 12 + ["y"] * 12
+    rows = [(i, f"{source} {i} {text}", source) for i, source in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    got = sorted(packing.pack(docs, mixture={"big": 1, "named": 1}).collect(),
+                 key=lambda r: (r["sequence_id"], r["offset"]))
+    place, held, pieces = 0, collections.defaultdict(list), collections.defaultdict(list)
+    for r in got:
+        assert r["sequence_id"] * 1024 + r["offset"] == place
+        place += r["length"]
+        held[sources[r["doc_id"]]] += [place] * r["length"]
+        pieces[r["doc_id"]].append((r["start"], r["ids"]))
+    for doc, text, _ in rows:
+        assert [i for _, ids in sorted(pieces[doc]) for i in ids] == ids_of(tokenizer, text, 0)
+    # While it lasts, the named source fills as much as the big one.
+    last = held["named"][-300]
+    assert abs(sum(p <= last for p in held["big"]) - len(held["named"])) <= 1024
+    # Sources without a weight advance together.
+    middle = held["x"][len(held["x"]) // 2]
+    assert abs(sum(p <= middle for p in held["y"]) - len(held["y"]) / 2) <= 1024
+
+
 def test_mixture_holds_while_sources_last():
     schedule = packing.Schedule(np.array([300_000, 100_000]), np.array([3, 1]))
     doc, _, length, place = schedule.pieces(np.array([0, 1]), np.array([0, 0]), np.array([300_000, 100_000]))
