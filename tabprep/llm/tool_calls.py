@@ -68,10 +68,12 @@ def dependency_levels(needs: DataFrame, nodes: DataFrame) -> DataFrame:
         met, steps = F.col("met").isNotNull(), F.col("steps") + F.coalesce("next.steps", zero)
         # A way of as many steps as there are nodes runs in a cycle: it stays open and leads nowhere.
         further = F.when(steps < most, F.col("next.needed"))
-        moved = links.join(known, "needed", "left").select(
+        moved = links.where("needed is not null").join(known, "needed", "left").select(
             "node", F.when(met, further).otherwise(F.col("needed")).alias("needed"), steps.alias("steps"),
             F.when(met, F.greatest("level", F.col("steps") + F.col("below"))).otherwise(F.col("level")).alias("level"),
             (F.col("open") & ~(met & F.col("next").isNull())).alias("open"), met.alias("met"))
+        # Rows that lead nowhere would all meet in one task of the join.
+        moved = moved.unionByName(links.where("needed is null").withColumn("met", F.lit(False)))
         links = moved.groupBy("node", "needed", "open").agg(
             F.max("steps").alias("steps"), F.max("level").alias("level"), F.max("met").alias("met")).checkpoint()
         if links.where("met").isEmpty():
