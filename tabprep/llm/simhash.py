@@ -16,6 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ LONGS = 4
 BITS = 64 * LONGS
 DIGITS = BITS // 4
 RADIUS = 7
-#: Terms whose bits are unpacked at once, and the most that one of them weighs.
-CHUNK = 1 << 15
+#: Bytes of text that are described at once, terms whose bits are unpacked at once, and the most that a term weighs.
+SLICE_BYTES = 2 << 20
+CHUNK = 1 << 11
 MOST = 255
 #: ASCII white space becomes a space, A-Z lower case; all other bytes stay.
 WORD_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -45,7 +47,7 @@ def fingerprints(texts: pa.Array) -> np.ndarray:
     known = coded.dictionary.to_pylist()
     at = coded.indices.to_numpy()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, known), np.uint64, len(known))[at]
-    size = np.fromiter((len(w.encode()) for w in known), np.int64, len(known))[at]
+    size = pc.binary_length(coded.dictionary).to_numpy().astype(np.int64)[at]
     ends = np.cumsum(counts)
     starts = ends - counts
     before, size_before = np.roll(hashes, 1), np.roll(size, 1)
@@ -75,7 +77,7 @@ def with_fingerprints(rows: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     def describe(batches):
         for batch in batches:
-            for part in text_slices(batch, next(iter(texts.values()))):
+            for part in text_slices(batch, next(iter(texts.values())), SLICE_BYTES):
                 found = [pa.FixedSizeListArray.from_arrays(pa.array(fingerprints(part[c]).ravel()), LONGS)
                          .cast(pa.list_(pa.int64())) for c in texts.values()]
                 yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *found], [*(f.name for f in kept), *texts])
