@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,6 +79,24 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def working_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new scratch folder for tables that nothing needs after the block, which removes it."""
+    path = scratch_dir(spark, name)
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to the new folder ``path`` and read from there, so that later steps do
+    not compute them again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable by registering the root."""
     root = checkpoint_root(spark)
