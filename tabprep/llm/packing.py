@@ -135,7 +135,8 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
     as they hold.  The sources of the mixture and the 255 largest have queues of
     their own; the rest share one, in which they are mixed by size.  All tokens are packed: only the last sequence can be short,
     and it is to be padded to ``sequence`` unless its length is a power of two.
-    A null text is empty (one end id); a null source is the source "".
+    A null text is empty (one end id); a null source is the source "", as are all
+    without that column.
     Documents with the same ``doc_id`` are packed separately.
     """
     spark = docs.sparkSession
@@ -161,7 +162,8 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
                          np.concatenate([[0], stops]).astype(np.int32)), pa.py_buffer(ids.astype(kind))])],
                     ["part", "source", "doc_id", "part_start", "doc_tokens", "ids"])
 
-    (docs.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source"))
+    source = F.coalesce("source", F.lit("")) if "source" in docs.columns else F.lit("")
+    (docs.select("doc_id", "text", source.alias("source"))
      .mapInArrow(encode, "part int, source string, doc_id bigint, part_start bigint, "
                          "doc_tokens bigint, ids binary")
      .write.option("compression", "zstd").parquet(f"{work}/ids"))
