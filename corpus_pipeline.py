@@ -2,6 +2,8 @@
 
 Every stage takes (spark, docs, data_dir) and returns what it keeps with the
 columns of ``documents``; the last returns pieces of training sequences.
+``docs`` needs ``doc_id`` and ``text``; all other columns stay as they are, whatever
+their names, but for ``n_chars``, which follows the text.  Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm import decontaminate, line_dedup, packing, quality, shingle_join
-from tabprep.session import scratch_dir
+from tabprep.session import scratch_dir, stored, working_folder
 from tabprep.sources.tables import load_table
 
 #: Near copies share this percentage of their shingles of so many words.
@@ -18,28 +20,50 @@ COPY_WORDS = 5
 COPY_PERCENT = 80
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns inside one, where no name can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("document"))
+
+
+def _unfolded(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns])
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the base rules and the rules learned from the labels."""
+    """Documents that pass the base rules and the rules learned from the labels.  A null or
+    empty text has too few words to pass."""
     rules = quality.learn_from_labels(docs, load_table(spark, data_dir, "labels"))
-    return quality.judge(docs, rules).where("kept").select(docs.columns)
+    return _unfolded(quality.judge(_folded(docs), rules).where("kept"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that a later document also holds."""
-    kept = line_dedup.drop_shared_lines(docs).select(docs.columns)
+    """Documents without the lines that a later document also holds.  Documents that have no
+    word left go; their lines are in others."""
+    rows = line_dedup.drop_shared_lines(_folded(docs)).where(F.col("n_dropped").eqNullSafe(0) | F.col("text").rlike(r"\S"))
+    kept = _unfolded(rows, docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies.  Rows with
-    the same id are one document; rows without an id stay."""
-    linked = shingle_join.similar_documents(docs, COPY_WORDS, COPY_PERCENT)
-    copies = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every group of near copies.  Of rows with the same
+    id one stays.  A row without an id stays only if its group has no other, once."""
+    # Ids made from the text are above all others.
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    rows = _folded(docs).withColumn("doc_id", F.coalesce("doc_id", made))
+    groups = shingle_join.similar_documents(rows, COPY_WORDS, COPY_PERCENT)
+    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    kept = rows.join(groups.where("doc_id <> first").select("doc_id"), "doc_id", "left_anti")
+    repeated = groups.where("n > 1 and doc_id = first").select("doc_id")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
+            kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+                F.min_by(F.struct("text", "document"), F.xxhash64("text")).alias("row")).select("doc_id", "row.*"))
+    return _unfolded(kept, docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
+    """Documents without a passage of a benchmark item.  Null texts hold none."""
     found = decontaminate.search_documents(docs, load_table(spark, data_dir, "benchmark"))
     texts = found.where("n_hit > 0").select("hash").distinct()
     return docs.join(texts, F.xxhash64(docs["text"]) == texts["hash"], "left_anti")
@@ -56,8 +80,9 @@ STAGES = [("quality rules", keep_quality), ("line dedup", drop_shared_lines), ("
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written and read again."""
-    docs, work = load_table(spark, data_dir, "documents"), scratch_dir(spark, "corpus")
-    for i, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, data_dir).write.parquet(f"{work}/stage-{i}")
-        docs = spark.read.parquet(f"{work}/stage-{i}")
+    docs, result = load_table(spark, data_dir, "documents"), scratch_dir(spark, "sequences")
+    with working_folder(spark, "corpus") as work:
+        for i, (_, stage) in enumerate(STAGES):
+            last = i == len(STAGES) - 1
+            docs = stored(stage(spark, docs, data_dir), f"{result}/packed" if last else f"{work}/stage-{i}")
     return docs
