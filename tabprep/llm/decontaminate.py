@@ -4,11 +4,14 @@ The index is dealt over shards of documents.  A shard lists, for every term,
 its positions in order.  A phrase is looked up from its rarest term: the
 positions of that term, moved to the phrase's start, are intersected with the
 moved positions of the next rarest term, and so on until none or only true
-occurrences are left.  All phrases of a block of items are intersected at once.
+occurrences are left.  All phrases of a block of items are intersected at once,
+and one block after another is sent to the tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,16 +19,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.llm.batches import spans, text_slices, words
-from tabprep.session import scratch_dir
+from tabprep.session import scratch_dir, stored, working_folder
 from tabprep.sources.tables import load_table
 
 PHRASE = 10
 NEAR = 15
 BLOCK_CHARS = 1 << 20
+#: Positions of rarest terms that are intersected at once.
+POSITIONS = 1 << 20
 #: Bytes of words stay (A-Z in lower case), all others become spaces: digits,
 #: letters and everything outside ASCII belong to words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
+HITS = ("hash bigint, spans array<struct<start: bigint, stop: bigint>>, items array<string>, near_items array<string>")
 INDEX = ("doc_ids array<bigint>, hashes array<bigint>, doc_words array<bigint>, terms array<string>, "
          "term_counts array<bigint>, positions binary")
 
@@ -98,6 +104,15 @@ class Shard:
         order = np.argsort(rarity, 1, kind="stable")
         codes = np.take_along_axis(codes, order, 1)
         n = self.counts[codes[:, 0]] if len(codes) else np.zeros(0, np.int64)
+        part = np.cumsum(n) // POSITIONS
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(n)]
+        found = [self._intersect(codes[a:b], order[a:b], near) for a, b in zip(edges, edges[1:])]
+        return (np.concatenate([phrase[a + row] for a, (row, _) in zip(edges, found)]),
+                np.concatenate([at for _, at in found]))
+
+    def _intersect(self, codes: np.ndarray, order: np.ndarray, near: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``codes`` (terms of a phrase, rarest first) and start positions of their occurrences."""
+        n = self.counts[codes[:, 0]] if len(codes) else np.zeros(0, np.int64)
         row = np.repeat(np.arange(len(n)), n)
         at = self.positions[spans(self.starts[codes[:, 0]], n)] if len(row) else np.zeros(0, np.int64)
         if near is None:
@@ -109,56 +124,83 @@ class Shard:
             found = np.append(self.keys, np.iinfo(np.int64).max)[np.searchsorted(self.keys, low)] <= high
             stay = found | (term < 0)
             row, at = row[stay], at[stay]
-        return phrase[row], at
+        return row, at
+
+
+def _find_block(index: DataFrame, phrases: Phrases) -> DataFrame:
+    """The hit ``spans`` (word positions) of every text with an occurrence, and its items."""
+    shared = index.sparkSession.sparkContext.broadcast(phrases)
+
+    def look_up(batches):
+        phrases = shared.value
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shard, rows = Shard({c: batch[c][i] for c in batch.schema.names}), {}
+                hashes = batch["hashes"][i].values.to_numpy()
+                for kind, near in ((1, None), (2, NEAR)):
+                    phrase, at = shard.search(phrases, near)
+                    docs = np.searchsorted(shard.doc_starts, at, "right") - 1
+                    for d, item in set(zip(docs.tolist(), phrases.item[phrase].tolist())):
+                        rows.setdefault(d, ([], set(), set()))[kind].add(phrases.names[item])
+                    if near is None:
+                        ends = np.zeros(shard.size + 1, np.int64)
+                        np.add.at(ends, at, 1)
+                        np.add.at(ends, at + phrases.width[phrase], -1)
+                        hit = np.diff(np.concatenate([[0], np.cumsum(ends) > 0, [0]]).astype(np.int8))
+                        for start, stop in zip(np.flatnonzero(hit == 1), np.flatnonzero(hit == -1)):
+                            d = int(np.searchsorted(shard.doc_starts, start, "right")) - 1
+                            first = shard.doc_starts[d]
+                            rows[d][0].append({"start": int(start - first), "stop": int(stop - first)})
+                # Copies of a text have the same hits.
+                rows = {hashes[d]: row for d, row in rows.items()}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows, pa.int64()), pa.array([r[0] for r in rows.values()], pa.list_(pa.struct(
+                        [("start", pa.int64()), ("stop", pa.int64())]))),
+                     *(pa.array([sorted(r[k]) for r in rows.values()], pa.list_(pa.string())) for k in (1, 2))],
+                    ["hash", "spans", "items", "near_items"])
+
+    return index.mapInArrow(look_up, HITS).dropDuplicates(["hash"])
 
 
-def find_items(index: DataFrame, items: DataFrame) -> DataFrame:
+def find_items(index: DataFrame, items: DataFrame, work: str) -> DataFrame:
     """For every indexed document: ``n_words``; ``n_hit``, its words inside an
     occurrence of any window of an item; ``items``, the ids (as sorted text) of
     those items; ``near_items``, the ids of items with a window whose words all
     stand close together in any order; ``hash``, the xxhash64 of its text.
 
     A window has 10 words; an item of fewer is one window; an item without
-    words is never found.  Items go to the tasks in blocks of about a million characters.
+    words is never found.  Items pass through the driver in blocks of about a million
+    characters; what a block finds is written below ``work``.
     """
-    spark = index.sparkSession
-    items = items.where("text is not null").select("item_id", "text")
+    items = items.where("text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     n = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    blocks = [spark.sparkContext.broadcast([tuple(r) for r in items.where(
-        F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == b).collect()]) for b in range(n)]
-
-    def look_up(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = Shard({c: batch[c][i] for c in batch.schema.names})
-                ends, exact, close = np.zeros(shard.size + 1, np.int64), {}, {}
-                for block in blocks:
-                    phrases = Phrases(block.value)
-                    for near, found in ((None, exact), (NEAR, close)):
-                        phrase, at = shard.search(phrases, near)
-                        docs = np.searchsorted(shard.doc_starts, at, "right") - 1
-                        for d, item in set(zip(docs.tolist(), phrases.item[phrase].tolist())):
-                            found.setdefault(d, set()).add(phrases.names[item])
-                        if near is None:
-                            np.add.at(ends, at, 1)
-                            np.add.at(ends, at + phrases.width[phrase], -1)
-                hit = np.concatenate([[0], np.cumsum(np.cumsum(ends) > 0)])
-                n_hit = hit[shard.doc_starts + shard.doc_words] - hit[shard.doc_starts]
-                lists = [pa.array([sorted(x.get(d, ())) for d in range(len(n_hit))], pa.list_(pa.string()))
-                         for x in (exact, close)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_ids"][i].values, batch["hashes"][i].values, pa.array(shard.doc_words),
-                     pa.array(n_hit), *lists], ["doc_id", "hash", "n_words", "n_hit", "items", "near_items"])
-
-    return index.mapInArrow(look_up, "doc_id bigint, hash bigint, n_words bigint, n_hit bigint, "
-                                     "items array<string>, near_items array<string>")
+    found = []
+    for block in range(n):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).collect()
+        found.append(stored(_find_block(index, Phrases([tuple(r) for r in rows])), f"{work}/hits-{block}"))
+    lists = lambda c: F.flatten(F.collect_list(c))
+    hits = reduce(DataFrame.union, found).groupBy("hash").agg(
+        F.array_sort(lists("spans")).alias("spans"), *(F.array_sort(F.array_distinct(lists(c))).alias(c) for c in ("items", "near_items")))
+    # Spans of different blocks may overlap: each adds what lies behind all before it.
+    long = lambda x: F.lit(x).cast("long")
+    total = F.aggregate("spans", F.struct(long(0).alias("stop"), long(0).alias("n")), lambda sum_, span: F.struct(
+        F.greatest(sum_["stop"], span["stop"]).alias("stop"),
+        (sum_["n"] + F.greatest(long(0), span["stop"] - F.greatest(sum_["stop"], span["start"]))).alias("n")))["n"]
+    docs = index.select(F.explode(F.arrays_zip("doc_ids", "hashes", "doc_words")).alias("d")).select(
+        F.col("d.doc_ids").alias("doc_id"), F.col("d.hashes").alias("hash"), F.col("d.doc_words").alias("n_words"))
+    none = F.array().cast("array<string>")
+    return docs.join(hits.select("hash", total.alias("n_hit"), "items", "near_items"), "hash", "left").select(
+        "doc_id", "hash", "n_words", F.coalesce("n_hit", long(0)).alias("n_hit"),
+        *(F.coalesce(c, none).alias(c) for c in ("items", "near_items")))
 
 
 def search_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Store the positional index of ``docs`` and look all items up in it."""
-    path = f"{scratch_dir(docs.sparkSession, 'positions')}/index"
-    build_index(docs).write.option("compression", "zstd").parquet(path)
-    return find_items(docs.sparkSession.read.schema(INDEX).parquet(path), items)
+    """Look all items up in a positional index of ``docs``, which is removed afterwards."""
+    spark = docs.sparkSession
+    result = f"{scratch_dir(spark, 'benchmark-hits')}/documents"
+    with working_folder(spark, "positions") as work:
+        build_index(docs).write.option("compression", "zstd").parquet(f"{work}/index")
+        return stored(find_items(spark.read.schema(INDEX).parquet(f"{work}/index"), items, work), result)
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def sample_texts(docs: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    start = F.floor(F.rand(7) * F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
+    place = F.pmod(F.xxhash64("doc_id", F.length("text"), F.lit(1)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    start = F.floor(place * F.greatest(F.lit(1), F.length("text") - chars)).cast("int") + 1
     rows = (docs.join(F.broadcast(counts), "lang").where(draw < F.lit(float(texts)) / F.col("n"))
             .select("n", "lang", "doc_id", F.substring(F.col("text"), start, F.lit(chars)).alias("part"))
             .orderBy(F.desc("n"), "lang", "doc_id", "part").collect())

@@ -126,7 +126,7 @@ def _interleave(rows: DataFrame, starts: DataFrame, quantum: int) -> DataFrame:
 
 
 def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int = SEQUENCE,
-         end_id: int = END_OF_DOCUMENT, vocabulary: str | None = None) -> DataFrame:
+         end_id: int = END_OF_DOCUMENT, vocabulary: str | None = None, special: bool = True) -> DataFrame:
     """One row per piece of a document: where it starts in the document, its
     ids, and its sequence and offset there.
 
@@ -137,10 +137,11 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
     and it is to be padded to ``sequence`` unless its length is a power of two.
     A null text is empty (one end id); a null source is the source "", as are all
     without that column.
-    Documents with the same ``doc_id`` are packed separately.
+    Documents with the same ``doc_id`` are packed separately.  ``special`` tells whether special
+    tokens inside a text count as such.
     """
     spark = docs.sparkSession
-    encoder = encoder_factory(spark, vocabulary)
+    encoder = encoder_factory(spark, vocabulary, special)
     work = scratch_dir(spark, "packing")
 
     def encode(batches):

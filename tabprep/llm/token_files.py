@@ -99,15 +99,15 @@ class Grammar:
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = END_OF_DOCUMENT,
-                      vocabulary: str | None = None) -> None:
+                      vocabulary: str | None = None, special: bool = True) -> None:
     """Encode ``text`` of every document, append ``end_id`` and write the ids
     in ascending ``doc_id`` order to a new folder.
 
     A null text has only the end id.  Rows with the same ``doc_id`` are all
     written, ordered by text; a null ``doc_id`` comes first.  Other columns
-    are ignored.
+    are ignored.  ``special`` tells whether special tokens inside a text count as such.
     """
-    encoder = encoder_factory(docs.sparkSession, vocabulary)
+    encoder = encoder_factory(docs.sparkSession, vocabulary, special)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, number, start = encoder(), TaskContext.get().partitionId(), 0, 0

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tabprep.llm.batches import text_slices
 from tabprep.llm.tokens import encoder_factory
+from tabprep.session import scratch_dir, stored
 from tabprep.sources.tables import load_table
 
 SPAN = 1024
 
 
-def token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """``n_tokens`` of the whole ``text`` of every row (null or empty: 0)."""
-    encoder = encoder_factory(docs.sparkSession, vocabulary)
+def token_counts(docs: DataFrame, vocabulary: str | None = None, special: bool = True) -> DataFrame:
+    """``n_tokens`` of the whole ``text`` of every row (null or empty: 0); ``special`` as in ``tokens``."""
+    encoder = encoder_factory(docs.sparkSession, vocabulary, special)
 
     def count(batches):
         tokens = encoder()
@@ -36,7 +37,9 @@ def length_histogram(counts: DataFrame) -> DataFrame:
     Sums over longer lengths are made within spans of lengths and then over
     the spans, so no task sees the whole histogram.  No rows give no rows.
     """
-    sizes = (counts.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs"))
+    # Written, so that the texts are encoded once: a row for each length that occurs.
+    path = f"{scratch_dir(counts.sparkSession, 'token-lengths')}/lengths"
+    sizes = (stored(counts.groupBy("n_tokens").agg(F.count(F.lit(1)).alias("n_docs")), path)
              .withColumn("span", F.floor(F.col("n_tokens") / SPAN))
              .withColumn("tokens", F.col("n_tokens") * F.col("n_docs")))
     spans = sizes.groupBy("span").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t"))

@@ -6,6 +6,10 @@ words: a batch is split at spaces and dictionary-encoded with Arrow, only
 words not seen before go to the tokenizer, and the ids are gathered with
 numpy.  Texts where a space stands inside a longer run of white space, which
 the tokenizer may group differently, are encoded whole.
+
+A text may spell out a special token, such as the end of a document.  By the
+tokenizers' default that is one id.  With ``special`` false it is encoded as
+ordinary text, so that a document cannot end itself.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from tabprep.llm.batches import spans, worker_cached
 
 VOCABULARY = "byte_bpe_50k.json"
 WHITE = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}]"
+#: Words that go to the tokenizer at once; it holds some hundred bytes for each of their ids.
+LEARN_WORDS = 10_000
 SPACE_IN_RUN = f"{WHITE} (?:{WHITE}|$)"
 
 
@@ -33,22 +39,22 @@ def tokenizer_file(folder: str | None = None, name: str = VOCABULARY) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encoder_factory(spark, path: str | None = None) -> Callable[[], "TokenEncoder"]:
+def encoder_factory(spark, path: str | None = None, special: bool = True) -> Callable[[], "TokenEncoder"]:
     """Read the vocabulary once on the driver; tasks get it as a broadcast
     (a vocabulary file has a fixed size, about 2 MB)."""
     with open(path or tokenizer_file(), encoding="utf-8") as f:
         shared = spark.sparkContext.broadcast(f.read())
     key = f"tokens-{uuid.uuid4().hex}"
-    return lambda: worker_cached(key, lambda: TokenEncoder(shared.value))
+    return lambda: worker_cached(key, lambda: TokenEncoder(shared.value, special))
 
 
 class TokenEncoder:
     """Encodes batches of texts; remembers at most ``remember`` words."""
 
-    def __init__(self, vocabulary: str, remember: int = 1_000_000):
+    def __init__(self, vocabulary: str, special: bool = True, remember: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
         spec = json.loads(vocabulary)
         pre = spec.get("pre_tokenizer") or {}
         self.by_word = (pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
@@ -98,8 +104,8 @@ class TokenEncoder:
         if len(self.known) > self.remember:
             self._forget()
         new = [w for w in distinct if w not in self.known]
-        if new:
-            self._learn(new)
+        for i in range(0, len(new), LEARN_WORDS):
+            self._learn(new[i:i + LEARN_WORDS])
         where = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         where = where[coded.indices.to_numpy()]
         starts, lengths = self.starts[where], self.lengths[where]

@@ -118,9 +118,10 @@ class ClauseScorer:
         for end, length in self.finder.iter(text):
             if end < done or end >= length and text[end - length].isalpha():
                 continue
+            # The clause before ended with a mark: nothing before that has to be searched again.
+            begin = max(text.rfind(mark, max(done, 0), end) for mark in ".!?;:\n") + 1
             after = CLAUSE.search(text, end)
             done = after.start() if after else len(text)
-            begin = max(text.rfind(mark, 0, end) for mark in ".!?;:\n") + 1
             state = self.grammar.start
             for word in WORD.findall(text, begin, done):
                 symbol, weight = self.symbol(word)
@@ -136,7 +137,8 @@ def learn_terms(labelled: DataFrame, least_share: float = 0.01, least_odds: floa
     Stems are the first 3 to 12 letters of words, so that inflected forms count
     together.  A term occurs in ``least_share`` of the toxic texts, after at
     least ten different words, so that a text copied many times teaches
-    nothing, and its log odds against other texts are ``least_odds`` or more.
+    nothing, and its log odds against other texts are ``least_odds`` or more.  If over
+    ``MAX_TERMS`` terms qualify, those in the most toxic texts are taken.
     """
 
     def count(batches):

@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -41,9 +42,7 @@ def nothing(spark):
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(tokenizer_file())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_file())
 
 
 def ids_of(tokenizer, text, end):
@@ -135,6 +134,16 @@ def test_small_sources_keep_their_weight_and_are_mixed(spark, tokenizer, monkeyp
     assert abs(sum(p <= middle for p in held["y"]) - len(held["y"]) / 2) <= 1024
 
 
+def test_special_tokens_in_texts_are_a_choice(spark):
+    # A made-up text that spells out the end of a document.
+    docs = spark.createDataFrame([(1, "one <|endoftext|>two <|endoftext|> x<|endoftext|>")], "doc_id long, text string")
+    plain = Tokenizer.from_file(tokenizer_file())
+    plain.encode_special_tokens = True
+    for special, tokenizer in ((True, Tokenizer.from_file(tokenizer_file())), (False, plain)):
+        ids = ids_of(tokenizer, docs.first()["text"], 0)
+        assert packing.pack(docs, special=special).first()["ids"] == ids and (ids.count(50256) == 3) == special
+
+
 def test_mixture_holds_while_sources_last():
     schedule = packing.Schedule(np.array([300_000, 100_000]), np.array([3, 1]))
     doc, _, length, place = schedule.pieces(np.array([0, 1]), np.array([0, 0]), np.array([300_000, 100_000]))
@@ -209,6 +218,31 @@ def test_benchmark_passages(spark, docs, nothing):
     assert decontaminate.search_documents(docs, items.where("false")).where("n_hit > 0").count() == 0
 
 
+@pytest.mark.parametrize("block_chars, positions", [(1 << 20, 1 << 20), (60, 5)])
+def test_benchmark_hits_match_a_plain_search(spark, monkeypatch, block_chars, positions):
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", block_chars)
+    monkeypatch.setattr(decontaminate, "POSITIONS", positions)
+    random = np.random.default_rng(6)
+    text = lambda n: " ".join(f"w{w}" for w in random.integers(0, 3, n))
+    items = [(f"i{k}", text(int(random.integers(0, 14)))) for k in range(12)] + [("null", None)]
+    docs = [(k, text(int(random.integers(0, 400)))) for k in range(40)]
+    docs += [(100, docs[3][1]), (101, f"{docs[4][1]}, {items[0][1]}. {docs[5][1]}"), (102, None), (103, "")]
+    expected = {}
+    for doc, words in ((doc, re.findall(r"\w+", t or "")) for doc, t in docs):
+        hit, found = set(), set()
+        for item, window in ((i, re.findall(r"\w+", t or "")) for i, t in items):
+            size = min(10, len(window))
+            for start in range(max(0, len(window) - size) + 1 if size else 0):
+                for at in range(len(words) - size + 1):
+                    if words[at:at + size] == window[start:start + size]:
+                        found.add(item)
+                        hit.update(range(at, at + size))
+        expected[doc] = len(words), len(hit), sorted(found)
+    got = decontaminate.search_documents(spark.createDataFrame(docs, "doc_id long, text string").repartition(3),
+                                         spark.createDataFrame(items, "item_id string, text string"))
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got.collect()} == expected
+
+
 def test_near_copies_link_like_brute_force(spark, nothing):
     base = [f"t{i}" for i in range(100)]
     texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:-2] + ["x", "y"]), " ".join(["q"] + base[1:]),
@@ -272,6 +306,32 @@ def test_clauses_outweigh_words():
     assert outcome("") == outcome("a fine day") == set()
 
 
+def test_clauses_match_a_full_search_and_take_linear_time():
+    scorer = toxicity.ClauseScorer({"idiot": 0.5, "fool": 0.25})
+    random = np.random.default_rng(8)
+    words = ["you", "idiot", "fools", "not", "kill", "said", "a", "day"]
+    text = "".join(str(random.choice(words)) + str(random.choice([" ", " ", ", ", ". ", "?! ", "\n"])) for _ in range(5000))
+    expected = np.zeros(len(toxicity.OUTCOMES))
+    for clause in re.split(r"[.!?;:\n]+", text):
+        expected += scorer.outcomes(clause)
+    assert np.allclose(scorer.outcomes(text), expected) and expected.any()
+    seconds = []
+    for n in (10_000, 80_000):
+        start = time.process_time()
+        scorer.outcomes("you idiot. " * n)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * max(seconds[0], 0.01)
+
+
+def test_toxicity_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (2, ""), (3, "you idiot")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (None, 1), (2, 0)], "doc_id long, toxic int")
+    terms, weights = toxicity.learn(docs, labels)
+    assert [r["score"] < 0.3 for r in toxicity.outcome_rows(docs, terms, weights).collect()] == [True] * 4
+    assert toxicity.outcome_rows(docs.where("false"), terms, weights).count() == 0
+    assert toxicity.learn(docs.where("false"), labels.where("false"))[0] == {}
+
+
 @pytest.mark.parametrize("percent", [90, 80])
 def test_similar_shingle_sets_share_a_key(percent):
     random = np.random.default_rng(5)
