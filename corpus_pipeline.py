@@ -70,8 +70,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pieces of the remaining documents in sequences of 1,024 tokens."""
-    return packing.pack(docs)
+    """Pieces of the remaining documents in sequences of 1,024 tokens.  Special tokens that a
+    text spells out are ordinary text."""
+    return packing.pack(docs, special=False)
 
 
 STAGES = [("quality rules", keep_quality), ("line dedup", drop_shared_lines), ("near copies", drop_near_copies),
