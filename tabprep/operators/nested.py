@@ -2,9 +2,7 @@
 flattening maps and arrays.
 
 Maps keyed by player id are declared as ``MapType``; inferring them would
-create one struct field per player.  Parsing is ``from_json`` in permissive
-mode; whether a payload is a document at all is decided from its text alone, so
-one field of a wrong type does not lose the others.
+create one struct field per player.
 """
 
 from __future__ import annotations
@@ -13,21 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-def is_json_object(text: Column) -> Column:
-    """Whether a text is exactly one JSON object, with nothing after it.
 
-    The text is read as the only element of a list whose fields may hold
-    anything, so neither types nor missing fields matter."""
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>")
-    return F.coalesce((F.size(read) == 1) & read[0].isNotNull(), F.lit(False))
+#: Field of the element that closes a text while it is parsed.
+END = " end"
 
 
 def parse_documents(df: DataFrame, col: str, schema: T.StructType, out: str = "doc") -> DataFrame:
     """Add ``out``: the JSON text of ``col`` parsed with ``schema``, null when
     the text is not one JSON object.  A field of another type than declared is
-    null; the rest of its document stays."""
-    parsed = F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"})
-    return df.withColumn(out, F.when(is_json_object(F.col(col)), parsed))
+    null; the rest of its document stays.
+
+    Spark's parser stops after the first value and ignores what follows.  So the
+    text is read as a list with one more element, which holds the text's own
+    hash: only if that is the second and last one is the text exactly one value.
+    """
+    mark = F.xxhash64(col)
+    wrapped = F.concat(F.lit("["), F.col(col), F.lit(f',{{"{END}":'), mark.cast("string"), F.lit("}]"))
+    element = T.StructType([*schema.fields, T.StructField(END, T.LongType())])
+    read = F.from_json(wrapped, T.ArrayType(element), {"mode": "PERMISSIVE"})
+    first, last = F.get("_read", F.lit(0)), F.get("_read", F.lit(1))
+    whole = (F.size("_read") == 2) & (last[END] == mark)
+    return df.withColumn("_read", read).withColumn(out, F.when(whole, first.dropFields(END))).drop("_read")
 
 
 def find_documents(df: DataFrame, equals: dict[str, object], fields: dict[str, str]) -> DataFrame:

@@ -2,9 +2,9 @@
 skewness, exact and approximate quantiles, histograms, box-plot figures,
 bivariate cells and token counts.
 
-Statistics are computed as aggregates in the plan.  Exact quantiles use
-``positional_rank`` so that no group has to fit in one task; the approximate
-variants use ``percentile_approx``, whose sketches are combined map-side.
+Statistics are computed as aggregates in the plan.  Exact quantiles rank the
+counted distinct values with ``positional_rank``, so that neither a group nor a
+frequent value has to fit in one task; the approximate variants use ``percentile_approx``, whose sketches are combined map-side.
 """
 
 from __future__ import annotations
@@ -37,6 +37,20 @@ def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str],
     return out.drop(*[f"_j_{c}" for c in cols])
 
 
+#: Rows of statistics that may pass through the driver.
+SMALL_ROWS = 100_000
+
+
+def settled(stats: DataFrame) -> DataFrame:
+    """A table of statistics, computed once: up to ``SMALL_ROWS`` rows become part of the plan, so
+    that Spark knows their size and joins them without moving the other side.  More rows
+    stay as they are."""
+    few = stats.limit(SMALL_ROWS + 1).toArrow()
+    if few.num_rows > SMALL_ROWS:
+        return stats
+    return stats.sparkSession.createDataFrame(few, stats.schema) if few.num_rows else stats.limit(0)
+
+
 def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (),
                 drop_null: bool = True) -> DataFrame:
     """Unpivot numeric ``cols`` to ``(by..., column_name, value double)``;
@@ -142,27 +156,19 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     The quantile at p is the value at 0-based position p(n-1) of the sorted
     non-null values.  Returns ``(by..., column_name, p, value, n)``.
     """
-    by = list(by)
-    long = long_values(df, cols, by)
     groups = [*by, NAME]
-    ranked = positional_rank(long, [VALUE], by=groups, rank_col="_q_rank", size_col="n")
-    # Keep only the rows at the closest ranks of some p; no join is needed
-    # because every row carries its group size.
-    rank = F.col("_q_rank")
-    near = F.lit(False)
-    for p in probs:
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        near = near | (rank == F.floor(pos)) | (rank == F.ceil(pos))
-    wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"),
-                                (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
+    counted = long_values(df, cols, by).groupBy(*groups, VALUE).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = positional_rank(counted, [VALUE], by=groups, rank_col="_first", size_col="n", weight="_n")
+    # A value takes the ranks from its first one on; only those at the closest ranks of some p stay.
+    wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("pos"))
                        for p in probs])
-    picked = ranked.where(near).select(*groups, "n", "_q_rank", VALUE, F.explode(wanted).alias("_w")) \
-        .select(*groups, "n", "_q_rank", VALUE, "_w.p", "_w.pos") \
-        .where((rank == F.floor("pos")) | (rank == F.ceil("pos")))
+    holds = lambda rank: (rank >= F.col("_first")) & (rank < F.col("_first") + F.col("_n"))
+    near = F.filter(wanted, lambda w: holds(F.floor(w["pos"])) | holds(F.ceil(w["pos"])))
+    picked = ranked.select(*groups, "n", "_first", "_n", VALUE, F.explode(near).alias("_w")).select("*", "_w.*")
     out = picked.groupBy(*groups, "p").agg(
         F.first("pos").alias("pos"), F.first("n").alias("n"),
-        F.max(F.when(rank == F.floor("pos"), F.col(VALUE))).alias("_vlo"),
-        F.max(F.when(rank == F.ceil("pos"), F.col(VALUE))).alias("_vhi"))
+        F.max(F.when(holds(F.floor("pos")), F.col(VALUE))).alias("_vlo"),
+        F.max(F.when(holds(F.ceil("pos")), F.col(VALUE))).alias("_vhi"))
     frac = F.col("pos") - F.floor("pos")
     value = F.when(frac == 0, F.col("_vlo")).otherwise(
         F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo")))
@@ -230,7 +236,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10,
     long = long_values(df, cols, by)
     stats = long.groupBy(*groups).agg(F.min(VALUE).alias("_min"), F.max(VALUE).alias("_max"),
                                       F.avg(VALUE).alias("mean"))
-    stats = stats.withColumn("_width", (F.col("_max") - F.col("_min")) / F.lit(float(bins)))
+    stats = settled(stats.withColumn("_width", (F.col("_max") - F.col("_min")) / F.lit(float(bins))))
     binned = join_on(long, stats, groups).withColumn(
         "bin", F.when(F.col("_max") == F.col("_min"), F.lit(0)).otherwise(
             F.least(F.floor((F.col(VALUE) - F.col("_min")) / F.col("_width")),
@@ -265,7 +271,7 @@ def box_stats(df: DataFrame, col: str, by: Sequence[str], approx: bool = False,
             *[F.max(F.when(F.col("p") == p, F.col(VALUE))).alias(a)
               for p, a in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     iqr = F.col("q3") - F.col("q1")
-    quart = quart.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr)
+    quart = settled(quart.withColumn("_lf", F.col("q1") - 1.5 * iqr).withColumn("_uf", F.col("q3") + 1.5 * iqr))
     joined = join_on(vals, quart.select(*by, "_lf", "_uf"), by)
     v = F.col(VALUE)
     fig = joined.groupBy(*by).agg(

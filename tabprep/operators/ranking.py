@@ -27,13 +27,18 @@ from tabprep.session import ensure_checkpoint_dir
 
 
 def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
-                    rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
+                    rank_col: str = "rank", size_col: str | None = None,
+                    weight: str | None = None) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row within its ``by``
     group when sorted by ``order_by`` (ascending unless a sort Column is
     passed).  Rows that tie in every sort key get distinct consecutive
     positions in an arbitrary order.  Exact, and independent of the input
     partitioning.  With ``size_col`` the group's row count is added too
     (taken from the offsets table, without another pass over the data).
+
+    With ``weight`` a row stands for that many equal ones: its rank is the sum of the
+    weights before it.  Ranks of values thus need a sort of the counted distinct
+    values only, however often one of them occurs.
     """
     by = list(by)
     keys = [F.col(c).asc_nulls_first() for c in by] + [
@@ -44,7 +49,7 @@ def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
               .checkpoint(eager=True)
               .withColumn("_pr_pid", F.shiftright("_pr_mid", 33)))
     spans = (tagged.groupBy("_pr_pid", *by)
-             .agg(F.count(F.lit(1)).alias("_pr_n"), F.min("_pr_mid").alias("_pr_first")))
+             .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_pr_n"), F.min("_pr_mid").alias("_pr_first")))
     earlier = Window.partitionBy(*by).orderBy("_pr_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -61,8 +66,12 @@ def positional_rank(df: DataFrame, order_by: Sequence, by: Sequence[str] = (),
     for c in by:
         cond = cond & tagged[c].eqNullSafe(spans[f"_pr_k_{c}"])
     joined = tagged.join(spans, cond, "inner")
-    ranked = joined.withColumn(
-        rank_col, (F.col("_pr_before") + F.col("_pr_mid") - F.col("_pr_first")).cast("long"))
+    inside = F.col("_pr_mid") - F.col("_pr_first")
+    if weight:
+        # A partition of the sort has a bounded number of rows.
+        above = Window.partitionBy("_pr_pid", *by).orderBy("_pr_mid").rowsBetween(Window.unboundedPreceding, -1)
+        inside = F.coalesce(F.sum(weight).over(above), F.lit(0))
+    ranked = joined.withColumn(rank_col, (F.col("_pr_before") + inside).cast("long"))
     if size_col:
         ranked = ranked.withColumn(size_col, F.col("_pr_size").cast("long"))
     return ranked.drop("_pr_mid", "_pr_pid", "_pr_before", "_pr_first", "_pr_size",

@@ -14,7 +14,7 @@ from tabprep.operators.features import pairwise_products
 from tabprep.operators.joins import enrich_outer
 from tabprep.operators.profile import group_mean, missing_counts
 from tabprep.operators.select import cast_columns, drop_missing, trim_strings
-from tabprep.session import scratch_dir
+from tabprep.session import scratch_dir, stored, working_folder
 from tabprep.sources.files import read_csv, read_csv_typed, write_csv
 from tabprep.sources.tables import load_table
 
@@ -72,16 +72,18 @@ def prepare_census(spark: SparkSession, census_csv: str, rates: DataFrame,
     status, add the 21 pairwise products and attach the lookup by full outer
     join; writes the reports and the result as CSV under ``out_path``
     (``mode="overwrite"`` replaces earlier output there)."""
-    raw = read_csv_typed(spark, census_csv, KEYED_SCHEMA)
-    typed = trim_strings(cast_columns(raw, T.FloatType, T.IntegerType()))
-    write_csv(missing_counts(typed), f"{out_path}/null_counts", single_file=True, mode=mode)
-    complete = drop_missing(typed)
-    write_csv(group_mean(complete, ["marital_status"], "capital_gain",
-                         alias="average_capital_gain", count_alias="people"),
-              f"{out_path}/capital_gain_by_marital", single_file=True, mode=mode)
-    wide = pairwise_products(complete, INTEGER_COLUMNS, squares=True)
-    joined = enrich_outer(wide, rates, "marital_status", "marital_status_statistics")
-    path = write_csv(joined, f"{out_path}/census_enriched", mode=mode)
+    with working_folder(spark, "census") as work:
+        # The text is parsed once; all steps read the typed rows.
+        raw = read_csv_typed(spark, census_csv, KEYED_SCHEMA)
+        typed = stored(trim_strings(cast_columns(raw, T.FloatType, T.IntegerType())), f"{work}/typed")
+        write_csv(missing_counts(typed), f"{out_path}/null_counts", single_file=True, mode=mode)
+        complete = drop_missing(typed)
+        write_csv(group_mean(complete, ["marital_status"], "capital_gain",
+                             alias="average_capital_gain", count_alias="people"),
+                  f"{out_path}/capital_gain_by_marital", single_file=True, mode=mode)
+        wide = pairwise_products(complete, INTEGER_COLUMNS, squares=True)
+        joined = enrich_outer(wide, rates, "marital_status", "marital_status_statistics")
+        path = write_csv(joined, f"{out_path}/census_enriched", mode=mode)
     return read_csv(spark, path, schema=joined.schema)
 
 

@@ -261,3 +261,21 @@ f AS (SELECT (floor(crs_dep_time / 100) % 24)::INT AS dep_hour, dep_delay FROM d
 SELECT dep_hour, count(*) AS flights, avg(dep_delay) AS mean_dep_delay,
        quantile_cont(dep_delay, 0.5) AS median_dep_delay FROM f GROUP BY dep_hour
 """
+
+
+def flight_route_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct flights of every route with the shares that were cancelled or
+    diverted and the mean arrival delay of those that have one."""
+    df = distinct_flights(flights(spark, data_dir).select("flight_id", "origin", "dest", "cancelled", "diverted", "arr_delay"))
+    share = lambda c: F.count_if(F.col(c) == 1) / F.count(F.lit(1))
+    return df.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"), share("cancelled").alias("cancelled_share"),
+        share("diverted").alias("diverted_share"), F.avg("arr_delay").alias("mean_arr_delay"))
+
+
+FLIGHT_ROUTE_RELIABILITY_SQL = """
+WITH d AS (SELECT DISTINCT ON (flight_id) * FROM flight_records)
+SELECT origin, dest, count(*) AS flights, count(*) FILTER (WHERE cancelled = 1) / count(*) AS cancelled_share,
+       count(*) FILTER (WHERE diverted = 1) / count(*) AS diverted_share, avg(arr_delay) AS mean_arr_delay
+FROM d GROUP BY origin, dest
+"""

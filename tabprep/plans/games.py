@@ -13,7 +13,7 @@ payloads are not shuffled through the aggregation.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from tabprep.operators.joins import new_records
 from tabprep.operators.nested import last_entry_wins_map, parse_documents
 from tabprep.operators.select import page
 from tabprep.session import scratch_dir
+from tabprep.sources.catalog import table_stage
 from tabprep.sources.tables import load_table
 
 TABLE = "game_feed"
@@ -111,14 +112,17 @@ def stored_games(df: DataFrame, schema: T.StructType = GAME) -> DataFrame:
     return parsed_landings(chosen, schema).select("game_pk", "landing_id", "landed_at", "payload", "doc")
 
 
+def header_columns() -> list[Column]:
+    """Id, season, UTC start time and team names of parsed documents."""
+    return [F.col("doc.gamePk").alias("game_pk"),
+            F.col("doc.gameData.game.season").alias("season"),
+            F.to_timestamp(F.col("doc.gameData.datetime.dateTime")).alias("game_time"),
+            F.col("doc.gameData.teams.away.name").alias("away_team"),
+            F.col("doc.gameData.teams.home.name").alias("home_team")]
+
+
 def game_header(games: DataFrame) -> DataFrame:
-    """Id, season, UTC start time and team names of stored games."""
-    return games.select(
-        F.col("doc.gamePk").alias("game_pk"),
-        F.col("doc.gameData.game.season").alias("season"),
-        F.to_timestamp(F.col("doc.gameData.datetime.dateTime")).alias("game_time"),
-        F.col("doc.gameData.teams.away.name").alias("away_team"),
-        F.col("doc.gameData.teams.home.name").alias("home_team"))
+    return games.select(*header_columns())
 
 
 def games_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,17 +197,21 @@ def game_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster_rows(stored_games(landings(spark, data_dir))).drop("season")
 
 
+def _players_by_id(play: str):
+    """The players of a play by id text; an id listed twice keeps its last entry."""
+    listed = F.filter(F.coalesce(F.col(f"{play}.players"), F.array()), lambda e: e["player"]["id"].isNotNull())
+    return last_entry_wins_map(
+        listed, lambda e: e["player"]["id"].cast("string"),
+        lambda e: F.struct(e["player"]["fullName"].alias("full_name"),
+                           e["playerType"].alias("player_type")))
+
+
 def play_rows(games: DataFrame, with_landing: bool = False) -> DataFrame:
     """One row per play of each stored game, players keyed by id text."""
     extra = ["landing_id"] if with_landing else []
     plays = games.select("game_pk", *extra,
                          F.posexplode("doc.liveData.plays.allPlays").alias("play_index", "pl"))
-    listed = F.filter(F.coalesce(F.col("pl.players"), F.array()),
-                      lambda e: e["player"]["id"].isNotNull())
-    players = last_entry_wins_map(
-        listed, lambda e: e["player"]["id"].cast("string"),
-        lambda e: F.struct(e["player"]["fullName"].alias("full_name"),
-                           e["playerType"].alias("player_type")))
+    players = _players_by_id("pl")
     return plays.select(
         "game_pk", *extra, F.col("play_index").cast("int"), F.col("pl.result.event").alias("event"),
         F.col("pl.result.description").alias("description"), F.col("pl.about.period").alias("period"),
@@ -241,9 +249,9 @@ def team_goals_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("gf").cast("long").alias("goals_for"), F.sum("ga").cast("long").alias("goals_against"))
 
 
-def player_ice_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def ice_times(games: DataFrame) -> DataFrame:
     """Games and total seconds on ice per rostered player and season."""
-    rows = roster_rows(stored_games(landings(spark, data_dir)))
+    rows = roster_rows(games)
     secs = mmss_to_seconds(F.col("time_on_ice"))
     rows = rows.where(secs.isNotNull()).select(
         "season", F.regexp_extract("player_key", r"^ID(\d+)$", 1).try_cast("long").alias("player_id"),
@@ -252,6 +260,44 @@ def player_ice_time(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    F.sum("toi").cast("long").alias("toi_seconds"))
 
 
+def player_ice_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ice times from the box scores of all stored games."""
+    return ice_times(stored_games(landings(spark, data_dir)))
+
+
+#: What a player did in a play: its event and the player's part in it.
+PLAY_COUNTS = {"goals": ("Goal", "Scorer"), "assists": ("Goal", "Assist"), "shots": ("Shot", "Shooter"),
+               "penalties": ("Penalty", "PenaltyOn")}
+
+
+def play_counts(games: DataFrame) -> DataFrame:
+    """Goals, assists, shots and penalties of every player listed in a play, per season."""
+    plays = games.select(F.col("doc.gameData.game.season").alias("season"), F.explode("doc.liveData.plays.allPlays").alias("pl"))
+    rows = plays.select("season", F.col("pl.result.event").alias("event"), F.explode(_players_by_id("pl")).alias("id", "player"))
+    return rows.groupBy("season", F.col("id").cast("long").alias("player_id")).agg(*[
+        F.count_if((F.col("event") == event) & (F.col("player.player_type") == part)).alias(name)
+        for name, (event, part) in PLAY_COUNTS.items()])
+
+
+def season_sheet(ice: DataFrame, plays: DataFrame) -> DataFrame:
+    """Ice times beside play counts, one row per season and player on either side; what
+    only one side knows is null for the others.  Both sides have a row per key
+    at most, so a union summed by key does, also where the season is null."""
+    both = ice.unionByName(plays, allowMissingColumns=True)
+    return both.groupBy("season", "player_id").agg(*[F.sum(c).alias(c) for c in both.columns[2:]])
+
+
+def player_season_sheet(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    """Season sheet per player, built in stages that hand over named tables.
+
+    ``player_ice_times``, ``player_play_counts`` and ``player_season_sheet`` get the ``prefix``,
+    which may name a database.  The play counts are dropped at the end."""
+    ice, plays, sheet = (f"{prefix}player_{name}" for name in ("ice_times", "play_counts", "season_sheet"))
+    games = stored_games(landings(spark, data_dir))
+    table_stage(spark, [], lambda: {ice: ice_times(games), plays: play_counts(games)})
+    return table_stage(spark, [ice, plays], lambda a, b: {sheet: season_sheet(a, b)}, drop=[plays])[sheet]
+
+
 SHOT_EVENTS = ["Shot", "Missed Shot", "Goal"]
 
 
@@ -276,78 +322,68 @@ def invalid_feed_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_landings(landings(spark, data_dir))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+GAMES_LOG_SCHEMA = ("game_pk bigint, landing_id bigint, landed_at timestamp, season string, "
+                    "game_time timestamp, away_team string, home_team string, load string")
+
+
+def games_log(spark: SparkSession, target: str) -> DataFrame:
+    """Every landing that was stored, one row each; empty before the first load."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(GAMES_LOG_SCHEMA).parquet(f"{target}/games")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-
-
-GAMES_LOG_SCHEMA = ("game_pk bigint, landing_id bigint, landed_at timestamp, season string, "
-                    "game_time timestamp, away_team string, home_team string")
-RAW_SCHEMA = "landing_id bigint, game_pk bigint, landed_at timestamp, payload string"
-PLAYS_KEY_SCHEMA = "game_pk bigint, landing_id bigint, play_index int"
+        return spark.createDataFrame([], GAMES_LOG_SCHEMA)
 
 
 def earliest_games(spark: SparkSession, target: str) -> DataFrame:
     """The games table: per game the earliest logged landing.  The log may
     hold a later correction when an earlier landing arrived late."""
-    log = _read_or_empty(spark, f"{target}/games", GAMES_LOG_SCHEMA)
+    log = games_log(spark, target)
     return log.groupBy("game_pk").agg(
         F.min_by(F.struct(*[c for c in log.columns if c != "game_pk"]),
-                 F.struct("landed_at", "landing_id")).alias("g")).select("game_pk", "g.*")
+                 F.struct("landed_at", "landing_id", "load")).alias("g")).select("game_pk", "g.*")
 
 
 def read_games(spark: SparkSession, target: str) -> DataFrame:
     return earliest_games(spark, target).select(*GAME_COLUMNS)
 
 
-def read_plays(spark: SparkSession, target: str) -> DataFrame:
-    """Plays of each stored game's chosen landing."""
-    plays = spark.read.parquet(f"{target}/plays")
-    chosen = earliest_games(spark, target).select("game_pk", "landing_id")
-    return plays.join(chosen, ["game_pk", "landing_id"], "left_semi").drop("landing_id")
+def read_stored(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """Rows of the ``raw`` or ``plays`` table that belong to each game's chosen landing.  What a
+    load wrote before it failed is not in the games log, and so not here."""
+    chosen = earliest_games(spark, target).select("game_pk", "landing_id", "load")
+    rows = spark.read.option("basePath", f"{target}/{table}").parquet(f"{target}/{table}/load=*")
+    return rows.withColumn("load", F.col("load").cast("string")).join(
+        chosen, ["game_pk", "landing_id", "load"], "left_semi").drop("load")
+
 
+def write_load(games: DataFrame, invalid: DataFrame, target: str, load: str) -> None:
+    """Write the landings of one load into its own folder of each table: the
+    invalid ones, then raw documents and plays of ``games``, and the games log last,
+    which makes them count.  Repeating a load replaces its folders."""
+    def write(rows: DataFrame, table: str) -> None:
+        rows.write.mode("overwrite").parquet(f"{target}/{table}/load={load}")
 
-def ingest_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    write(invalid, "quarantine")
+    write(games, "raw")
+    stored = parsed_landings(games.sparkSession.read.parquet(f"{target}/raw/load={load}"), GAME)
+    write(play_rows(stored, with_landing=True), "plays")
+    write(stored.select("landing_id", "landed_at", *header_columns()), "games")
+
+
+def ingest_batch(spark: SparkSession, batch: DataFrame, target: str, load: str) -> None:
     """Load one batch of landings into the tables under ``target``.
 
-    Unparseable landings go to a quarantine table.  A stored game is
-    appended when it is new or its landing is earlier than the one stored
-    (a late correction); its raw document and plays are appended first and
-    the games log last, each anti-joined on its own key, so a retry after a
-    partial write adds nothing twice.
+    A game is stored when it is new or its landing is earlier than the one stored
+    (a late correction).  Of what is stored, only the log of games is read.
     """
     batch = batch.select("landing_id", "game_pk", "landed_at", "payload")
-    known_bad = _read_or_empty(spark, f"{target}/quarantine", "landing_id bigint")
-    new_records(invalid_landings(batch), known_bad, ["landing_id"]) \
-        .write.mode("append").parquet(f"{target}/quarantine")
-
-    cand = stored_games(batch)
-    cur = earliest_games(spark, target).select(
-        "game_pk", F.col("landing_id").alias("_cur_id"), F.col("landed_at").alias("_cur_at"))
-    earlier = (F.col("landed_at") < F.col("_cur_at")) | (
-        (F.col("landed_at") == F.col("_cur_at")) & (F.col("landing_id") < F.col("_cur_id")))
-    better = cand.join(cur, "game_pk", "left").where(F.col("_cur_id").isNull() | earlier) \
-        .drop("_cur_id", "_cur_at")
-    logged = _read_or_empty(spark, f"{target}/games", GAMES_LOG_SCHEMA).select("landing_id")
-    better = new_records(better, logged, ["landing_id"]).persist()
-    try:
-        raw_known = _read_or_empty(spark, f"{target}/raw", RAW_SCHEMA).select("landing_id")
-        new_records(better.select("landing_id", "game_pk", "landed_at", "payload"), raw_known,
-                    ["landing_id"]).write.mode("append").parquet(f"{target}/raw")
-        plays_known = _read_or_empty(spark, f"{target}/plays", PLAYS_KEY_SCHEMA).select("landing_id")
-        fresh_plays = play_rows(better, with_landing=True)
-        new_records(fresh_plays, plays_known, ["landing_id"]) \
-            .write.mode("append").parquet(f"{target}/plays")
-        header = game_header(better).join(better.select(F.col("doc.gamePk").alias("game_pk"),
-                                                        "landing_id", "landed_at"), "game_pk")
-        header.select(*[c.split(" ")[0] for c in GAMES_LOG_SCHEMA.split(", ")]) \
-            .write.mode("append").parquet(f"{target}/games")
-    finally:
-        better.unpersist()
+    stored = games_log(spark, target).groupBy("game_pk").agg(
+        F.min(F.struct("landed_at", "landing_id")).alias("_stored"))
+    found = stored_games(batch, HEADER).select("game_pk", "landing_id", "landed_at", "payload").join(stored, "game_pk", "left")
+    better = found.where(F.col("_stored").isNull() | (F.struct("landed_at", "landing_id") < F.col("_stored"))).drop("_stored")
+    write_load(better, invalid_landings(batch), target, load)
 
 
 def ingest_game_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -356,8 +392,8 @@ def ingest_game_feed(spark: SparkSession, data_dir: str, target: str | None = No
     games table."""
     target = target or scratch_dir(spark, "game_feed_load")
     feed = landings(spark, data_dir)
-    ingest_batch(spark, feed, target)
-    ingest_batch(spark, feed, target)
+    ingest_batch(spark, feed, target, "first")
+    ingest_batch(spark, feed, target, "again")
     games = read_games(spark, target)
     games.groupBy("season").agg(F.count(F.lit(1)).alias("games")) \
         .write.parquet(f"{target}/season_counts")
@@ -438,6 +474,24 @@ PLAYER_ICE_TIME_SQL = STORED_GAMES_QUERY + _ROSTER_QUERY + """
 SELECT season, player_id, count(*) AS games, sum(toi)::BIGINT AS toi_seconds FROM t
 WHERE toi IS NOT NULL GROUP BY season, player_id"""
 
+PLAYER_SEASON_SHEET_SQL = PLAYER_ICE_TIME_SQL.replace("""
+SELECT season, player_id, count(*)""", """
+, ice AS (SELECT season, player_id, count(*)""") + """),
+pl AS (SELECT season, row_number() OVER () AS play, p FROM (
+  SELECT season, unnest(json_extract(payload, '$.liveData.plays.allPlays[*]')) AS p FROM g)),
+li AS (SELECT season, play, json_extract_string(p, '$.result.event') AS event, json_extract(p, '$.players') AS ps,
+              unnest(range(json_array_length(json_extract(p, '$.players'))::BIGINT)) AS i FROM pl),
+e AS (SELECT season, play, event, i, TRY_CAST(json_extract(ps, '$[' || i || '].player.id') AS BIGINT) AS player_id,
+             json_extract_string(ps, '$[' || i || '].playerType') AS part FROM li),
+u AS (SELECT * FROM e WHERE player_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY play, player_id ORDER BY i DESC) = 1),
+c AS (SELECT season, player_id, count(*) FILTER (WHERE event = 'Goal' AND part = 'Scorer') AS goals,
+             count(*) FILTER (WHERE event = 'Goal' AND part = 'Assist') AS assists,
+             count(*) FILTER (WHERE event = 'Shot' AND part = 'Shooter') AS shots,
+             count(*) FILTER (WHERE event = 'Penalty' AND part = 'PenaltyOn') AS penalties FROM u GROUP BY season, player_id)
+SELECT coalesce(ice.season, c.season) AS season, coalesce(ice.player_id, c.player_id) AS player_id, games, toi_seconds,
+       goals, assists, shots, penalties
+FROM ice FULL JOIN c ON ice.season IS NOT DISTINCT FROM c.season AND ice.player_id = c.player_id"""
+
 SHOT_LOCATION_CELLS_SQL = STORED_GAMES_QUERY + """
 , pl AS (SELECT unnest(json_extract(payload, '$.liveData.plays.allPlays[*]')) AS p FROM g),
 sh AS (SELECT json_extract_string(p, '$.result.event') AS event,

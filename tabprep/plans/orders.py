@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprep.session import scratch_dir
-from tabprep.sources.layouts import upsert_by_key, write_clustered, write_keyed
+from tabprep.sources.layouts import (read_clustered, upsert_by_key, version_history, write_clustered,
+                                      write_keyed)
 from tabprep.sources.tables import load_table
 
 TABLE = "order_records"
@@ -69,11 +70,10 @@ def query_by_key(store: DataFrame, customer_id: str) -> DataFrame:
     return store.where(F.col("customer_id") == F.lit(customer_id)).orderBy("order_id")
 
 
-def query_key_range(store: DataFrame, category: str, start: str, end: str) -> DataFrame:
-    """Items of one category with order_date in [start, end], in date order."""
-    cond = (F.col("product_category") == F.lit(category)) & \
-        F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    return store.where(cond).orderBy("order_date", "customer_id", "order_id")
+def query_key_range(spark: SparkSession, clustered_path: str, category: str, start: str, end: str) -> DataFrame:
+    """Items of one category with order_date in [start, end], in date order, from the clustered copy."""
+    rows = read_clustered(spark, clustered_path, "product_category", category, "order_date", start, end)
+    return rows.orderBy("order_date", "customer_id", "order_id")
 
 
 def orders_by_customer(spark: SparkSession, data_dir: str, customer_id: str = "C00000001") -> DataFrame:
@@ -91,9 +91,11 @@ WHERE customer_id = 'C00000001' ORDER BY order_id
 
 def orders_by_category_range(spark: SparkSession, data_dir: str, category: str = "Electronics",
                              start: str = "2023-03-01", end: str = "2023-05-31") -> DataFrame:
-    """Stored orders of one category in an inclusive date range, date order."""
-    state = store_state(deliveries(spark, data_dir))
-    return query_key_range(state, category, start, end).select(*ITEM_COLUMNS)
+    """Stored orders of one category in an inclusive date range, date order.  The copy
+    clustered by category and date is written once; a lookup reads only its matching files."""
+    path = f"{scratch_dir(spark, 'orders')}/by_category"
+    write_clustered(store_state(deliveries(spark, data_dir)), path, "product_category", ["order_date"])
+    return query_key_range(spark, path, category, start, end).select(*ITEM_COLUMNS)
 
 
 ORDERS_BY_CATEGORY_RANGE_SQL = f"""
@@ -119,3 +121,24 @@ SELECT lower(trim(product_category)) AS category, date_trunc('month', order_date
        count(*) AS orders, count(total_amount) AS priced_orders, sum(total_amount) AS revenue
 FROM ({STORE_STATE_QUERY}) GROUP BY 1, 2
 """
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that an order had in the store and when it was current
+    (``layouts.state_at`` reads the store as of any time)."""
+    return version_history(deliveries(spark, data_dir), KEYS, ORDER, ITEM_COLUMNS[len(KEYS):])
+
+
+ORDER_VERSION_HISTORY_SQL = """
+WITH last AS (
+  SELECT * FROM order_records
+  QUALIFY row_number() OVER (PARTITION BY customer_id, order_id, loaded_at ORDER BY load_id DESC) = 1),
+marked AS (
+  SELECT *, row_number() OVER w AS n,
+         row(order_date, total_amount, product_category, quantity)
+           IS NOT DISTINCT FROM lag(row(order_date, total_amount, product_category, quantity)) OVER w AS same
+  FROM last WINDOW w AS (PARTITION BY customer_id, order_id ORDER BY loaded_at))
+SELECT customer_id, order_id, row_number() OVER w AS version, order_date, total_amount, product_category, quantity,
+       loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
+FROM marked WHERE n = 1 OR NOT same WINDOW w AS (PARTITION BY customer_id, order_id ORDER BY loaded_at)
+"""

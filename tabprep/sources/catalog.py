@@ -1,33 +1,48 @@
-"""Catalog table stages: read named tables, transform, write outputs.
+"""Named catalog tables that hand data from one stage to the next.
 
-A stage only replaces or drops tables that stages of the same session
-created; any other existing table is left alone (replacing it is an
-error, and dropping it is skipped).
+A stage writes every output under a name of its own and then points a view of
+the wanted name to it.  So a table is replaced in one step, only once all
+outputs of its stage are complete; until then, and after a failure, readers see the
+old one.  Tables that no stage of the same run made are never touched: a
+name that such a table holds is an error.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MADE_BY_STAGES: set[str] = set()
+#: The stored table behind each view that stages of this run made.
+_STORED: dict[str, str] = {}
 
 
 def table_stage(spark: SparkSession, inputs: Sequence[str],
                 fn: Callable[..., dict[str, DataFrame]], drop: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """Read the ``inputs`` catalog tables, call ``fn`` with them (in order),
-    write each returned ``{name: frame}`` as a managed table, then drop the
-    ``drop`` tables that earlier stages made.  Outputs are written before any
-    drop, so a failed stage leaves its inputs in place."""
-    frames = [spark.table(name) for name in inputs]
-    outputs = fn(*frames)
-    for name, frame in outputs.items():
-        mode = "overwrite" if name in _MADE_BY_STAGES else "errorifexists"
-        frame.write.mode(mode).saveAsTable(name)
-        _MADE_BY_STAGES.add(name)
+    """Call ``fn`` with the ``inputs`` tables (in order), publish each returned
+    ``{name: frame}`` as a table, replacing earlier ones, then drop the ``drop`` tables
+    that earlier stages made."""
+    outputs = fn(*[spark.table(name) for name in inputs])
+    stored: dict[str, str] = {}
+    published: list[str] = []
+    try:
+        for name, frame in outputs.items():
+            stored[name] = f"{name}_{uuid.uuid4().hex[:12]}"
+            frame.write.saveAsTable(stored[name])
+        for name, table in stored.items():
+            spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+            published.append(name)
+    finally:
+        for name, table in stored.items():
+            # The table that nothing shows any more: the earlier one, or the new one of a failed stage.
+            unseen = _STORED.get(name) if name in published else table
+            if name in published:
+                _STORED[name] = table
+            if unseen:
+                spark.sql(f"DROP TABLE IF EXISTS {unseen}")
     for name in drop:
-        if name in _MADE_BY_STAGES and name not in outputs:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
-            _MADE_BY_STAGES.discard(name)
+        if name in _STORED and name not in outputs:
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+            spark.sql(f"DROP TABLE IF EXISTS {_STORED.pop(name)}")
     return {name: spark.table(name) for name in outputs}

@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: What readers take for a null besides an empty field.  Were it the empty text, as by
+#: default, a quoted empty field would be null as well.
+NO_TEXT = "\0"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              header: bool = True, columns: Sequence[str] | None = None,
              infer: bool = False, glob: str | None = None) -> DataFrame:
     """Header CSV; ``schema`` declared, or all text, or inferred on request.
-    Empty fields read as null."""
-    reader = spark.read.option("header", header)
+    Empty fields read as null, quoted empty ones as empty text."""
+    reader = spark.read.option("header", header).option("nullValue", NO_TEXT)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if schema is not None:
@@ -32,8 +37,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Headerless CSV with a declared schema."""
-    return spark.read.schema(schema).option("header", False).csv(path)
+    """Headerless CSV with a declared schema; nulls as in ``read_csv``."""
+    return spark.read.schema(schema).option("header", False).option("nullValue", NO_TEXT).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str,
@@ -77,8 +82,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
               mode: str = "errorifexists") -> str:
     """Write CSV; an existing folder is an error unless ``mode`` says to
     replace it (pass ``overwrite`` only for folders made in the same run).
-    Nulls become empty fields and empty strings are written quoted; Spark's reader parses both back as
-    null, so that distinction does not survive a CSV round trip.  Leading
+    Nulls become empty fields and empty texts quoted ones, which ``read_csv`` tells apart.  Leading
     and trailing spaces are kept (Spark's writer trims them by default)."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode(mode).option("header", header)

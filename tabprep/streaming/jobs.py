@@ -3,10 +3,15 @@ cancellation rates and the game-feed load."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tabprep.functions.shipping import ship_with_tasks
 from tabprep.operators.profile import split_tokens
 from tabprep.plans import games as game_jobs
 from tabprep.plans.orders import ITEM_COLUMNS, KEYS as ORDER_KEYS
@@ -61,14 +66,48 @@ def cancellation_rates(spark: SparkSession, log_path: str) -> DataFrame:
                             F.lit(100.0) * F.col("cancelled_flights") / F.col("flights"))
 
 
+def _keep_earliest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on landings that are no document, and of a game's final documents the earliest if
+    none before it was earlier.  The state holds when that one landed, and its id."""
+    best, found = state.get if state.exists else None, None
+    for rows in batches:
+        yield rows[~rows["final"]]
+        rows = rows[rows["final"]]
+        if len(rows):
+            first = rows.sort_values(["landed", "landing_id"]).iloc[:1]
+            place = int(first["landed"].iloc[0]), int(first["landing_id"].iloc[0])
+            if best is None or place < tuple(best):
+                best, found = place, first
+    if found is not None:
+        state.update(best)
+        yield found
+
+
 def ingest_game_feed_stream(spark: SparkSession, landing: str, schema: T.StructType,
                             target: str, checkpoint: str) -> None:
-    """The game-feed load over landings as they arrive: each micro-batch is
-    loaded by the batch job, whose per-table anti-joins make a replayed
-    batch add nothing."""
-    stream = landed_stream(spark, landing, schema)
+    """The game-feed load over landings as they arrive.
+
+    The checkpointed state knows the earliest final landing of every game, so a micro-batch reads
+    nothing that was stored before and costs the same however long the history is.
+    Each one writes folders of its own, which a repeated one replaces."""
+    rows = game_jobs.parsed_landings(landed_stream(spark, landing, schema))
+    final = F.col("valid") & F.col("doc.gameData.status.detailedState").eqNullSafe(game_jobs.FINAL)
+    rows = rows.select(F.coalesce("doc.gamePk", "game_pk").alias("game_pk"), "landing_id", "landed_at",
+                       F.unix_micros("landed_at").alias("landed"), "payload", final.alias("final"), "valid")
+    rows = rows.where(F.col("final") | ~F.col("valid")).drop("valid")
+    kept = rows.groupBy("game_pk").applyInPandasWithState(
+        _keep_earliest, rows.schema, "landed long, landing_id long", "update", GroupStateTimeout.NoTimeout)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        game_jobs.ingest_batch(batch.sparkSession, batch, target)
+        batch = batch.persist()
+        try:
+            columns = ["landing_id", "game_pk", "landed_at", "payload"]
+            invalid = batch.where(~F.col("final")).select(*columns[:3], F.char_length("payload").cast("long").alias("payload_chars"))
+            game_jobs.write_load(batch.where("final").select(*columns), invalid, target, str(batch_id))
+        finally:
+            batch.unpersist()
+
+    run_available(kept.writeStream.outputMode("update").foreachBatch(load), checkpoint)
+
 
-    run_available(stream.writeStream.foreachBatch(load), checkpoint)
+ship_with_tasks(__name__)

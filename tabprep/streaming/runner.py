@@ -14,7 +14,7 @@ from tabprep.operators.clean import keep_latest
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = 1000) -> DataFrame:
     """Parquet files landing in ``folder`` as a stream, a bounded number of
     files per micro-batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

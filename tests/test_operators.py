@@ -259,6 +259,26 @@ def test_table_stage_chain_drops_only_its_own_tables(spark):
     assert spark.catalog.tableExists("stage_src")
 
 
+def test_failed_stage_leaves_the_old_table(spark):
+    from tabprep.sources.catalog import table_stage
+    table_stage(spark, [], lambda: {"stage_kept": spark.range(3).toDF("k")})
+    tables = {t.name for t in spark.catalog.listTables()}
+    broken = spark.range(2).select(F.raise_error(F.lit("made to fail")).alias("k"))
+    with pytest.raises(Exception, match="made to fail"):
+        table_stage(spark, ["stage_kept"], lambda old: {"stage_kept": old.where("k > 0"), "stage_other": broken})
+    assert spark.table("stage_kept").count() == 3
+    assert {t.name for t in spark.catalog.listTables()} == tables
+    # A stage may read the table that it replaces.
+    table_stage(spark, ["stage_kept"], lambda old: {"stage_kept": old.where("k > 0")})
+    assert spark.table("stage_kept").count() == 2
+    assert len(spark.catalog.listTables()) == len(tables)
+    # A table that no stage made stays as it is.
+    spark.range(1).write.saveAsTable("stage_foreign")
+    with pytest.raises(Exception):
+        table_stage(spark, [], lambda: {"stage_foreign": spark.range(9)})
+    assert spark.table("stage_foreign").count() == 1
+
+
 def test_pairs_print_like_python_tuples(spark):
     from tabprep.sources.files import format_pairs
     words = ["plain", "it's", 'say "hi"', "both ' \"", "back\\slash", "tab\there", "", "ünï"]
@@ -270,11 +290,12 @@ def test_pairs_print_like_python_tuples(spark):
 def test_csv_round_trip_keeps_nulls_quotes_and_doubles(spark):
     import tempfile
     from tabprep.sources.files import read_csv, write_csv
-    df = spark.createDataFrame([(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None)],
+    df = spark.createDataFrame([(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None), (3, "", "", 0.0), (4, None, "", None)],
                                "k int, s string, t string, d double")
     path = write_csv(df, tempfile.mkdtemp(prefix="tabprep-csv-") + "/out")
     back = read_csv(spark, path, schema=df.schema).orderBy("k").collect()
-    assert [tuple(r) for r in back] == [(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None)]
+    assert [tuple(r) for r in back] == [(1, " lead", None, 1.015), (2, "a,\"b\"", "x", None), (3, "", "", 0.0),
+                                        (4, None, "", None)]
 
 
 def test_empty_inputs(spark):

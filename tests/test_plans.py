@@ -5,6 +5,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tabprep.operators import profile, ranking
+from tabprep.operators.joins import enrich_outer
 from tabprep.plans import clinical, flights, games, orders, wine
 from tabprep.sources.layouts import write_clustered
 
@@ -30,12 +32,47 @@ def test_clustered_copy_prunes_partitions(spark, data_dir):
     state = orders.store_state(orders.deliveries(spark, data_dir))
     path = tempfile.mkdtemp(prefix="tabprep-clustered-") + "/by_category"
     write_clustered(state, path, "product_category", ["order_date"])
-    stored = spark.read.parquet(path)
-    query = orders.query_key_range(stored, "Electronics", "2023-03-01", "2023-05-31")
+    query = orders.query_key_range(spark, path, "Electronics", "2023-03-01", "2023-05-31")
     plan = _plan(query)
     assert "PartitionFilters: [isnotnull(product_category" in plan
     expected = orders.orders_by_category_range(spark, data_dir).count()
     assert query.count() == expected
+    # Besides the category, the months of the range choose the folders that are read.
+    pruned = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "order_date_month" in pruned
+
+
+def test_outer_enrichment_has_one_plan_that_splits_hot_keys(spark):
+    """A key with most of the rows is split over tasks, however large the lookup is."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+               "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+               "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}
+    before = {k: spark.conf.get(k, None) for k in changed}
+    rows = spark.range(60_000).selectExpr("id", "if(id % 10 < 8, 'hot', 'k' || id % 500) AS k", "uuid() AS filler").repartition(16)
+    lookup = spark.range(500).selectExpr("'k' || id AS name", "id AS value").union(
+        spark.createDataFrame([("hot", 1), ("unused", 2)], "name string, value long"))
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        joined = enrich_outer(rows, lookup, "k", "name")
+        assert joined.where("name = 'hot'").count() == 48_000
+        kept = joined.select("id", "name", "filler")
+        assert len(kept.collect()) == 60_000 + 500 - 100 + 1
+        plan = _plan(kept)
+        assert "FullOuter" not in plan and "skew=true" in plan
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_quantiles_sort_counted_values_only(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 10 = 0, id % 50, 7) AS v")
+    counted = profile.exact_quantiles(rows, ["v"], [0.5])
+    assert counted.first()["value"] == 7
+    ranked = ranking.positional_rank(rows.groupBy("v").count(), ["v"], weight="count", size_col="n")
+    got = {r["v"]: (r["rank"], r["n"]) for r in ranked.collect()}
+    assert got == {0: (0, 100_000), 7: (2_000, 100_000), 10: (92_000, 100_000), 20: (94_000, 100_000),
+                   30: (96_000, 100_000), 40: (98_000, 100_000)}
 
 
 def test_row_ids_broadcast_only_partition_offsets(spark, data_dir):

@@ -3,6 +3,8 @@
 import tempfile
 from datetime import datetime as dt
 
+import pytest
+
 from tabprep.streaming import jobs
 
 ORDER_SCHEMA = ("load_id long, customer_id string, order_id string, order_date date, "
@@ -89,3 +91,66 @@ def test_log_compaction_keeps_latest_versions(spark):
     whole = spark.read.parquet(log)
     last = whole.groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))
     assert {r["word"]: r["count"] for r in last.collect()} == expected
+
+
+FEED_SCHEMA = "landing_id long, game_pk long, landed_at timestamp, payload string"
+
+
+def _game(pk, state="Final", season="20232024", plays=2):
+    """A game document made up for the tests."""
+    import json
+    return json.dumps({"gamePk": pk, "gameData": {"status": {"detailedState": state}, "game": {"season": season},
+                                                  "teams": {"away": {"name": "A"}, "home": {"name": "H"}}},
+                       "liveData": {"plays": {"allPlays": [{"result": {"event": "Shot"}}] * plays}}})
+
+
+def _feed(spark, root, rows):
+    spark.createDataFrame(rows, FEED_SCHEMA).repartition(2).write.mode("append").parquet(f"{root}/landing")
+    jobs.ingest_game_feed_stream(spark, f"{root}/landing", spark.createDataFrame([], FEED_SCHEMA).schema,
+                                 f"{root}/target", f"{root}/checkpoint")
+
+
+def test_game_feed_restarts_late_landings_and_repeated_batches(spark, monkeypatch):
+    import os
+    from tabprep.plans import games
+    monkeypatch.setattr(games, "games_log", lambda *_: pytest.fail("a batch must not read what is stored"))
+    root = tempfile.mkdtemp(prefix="tabprep-stream-")
+    _feed(spark, root, [(1, 5, dt(2024, 1, 3), _game(5, season="late")), (2, 6, dt(2024, 1, 3), _game(6, "Live")),
+                        (3, 7, dt(2024, 1, 3), _game(7) + "] stray"), (4, 8, dt(2024, 1, 3), "{")])
+    # The same landing again, an earlier one that comes late, and a game that has ended.
+    _feed(spark, root, [(5, 5, dt(2024, 1, 4), _game(5, season="later")), (6, 5, dt(2024, 1, 2), _game(5, season="first", plays=3)),
+                        (7, 6, dt(2024, 1, 4), _game(6))])
+    _feed(spark, root, [(8, 5, dt(2024, 1, 5), _game(5, season="last"))])
+    monkeypatch.undo()
+    target = f"{root}/target"
+
+    def stored():
+        return ({(r["game_pk"], r["season"]) for r in games.read_games(spark, target).collect()},
+                sorted(r["game_pk"] for r in games.read_stored(spark, target, "plays").collect()),
+                sorted(r["landing_id"] for r in games.read_stored(spark, target, "raw").collect()),
+                sorted(r["landing_id"] for r in spark.read.parquet(f"{target}/quarantine").collect()))
+
+    expected = {(5, "first"), (6, "20232024")}, [5, 5, 5, 6, 6], [6, 7], [3, 4]
+    assert stored() == expected
+    # As after a crash before the last batch was committed: it runs again and replaces its own folders.
+    last = max(int(name) for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{root}/checkpoint/commits/{name}")
+    _feed(spark, root, [(9, 9, dt(2024, 1, 5), _game(9, "Live"))])
+    assert stored() == expected
+
+
+def test_interrupted_game_load_adds_nothing_twice(spark, monkeypatch):
+    from tabprep.plans import games
+    target = tempfile.mkdtemp(prefix="tabprep-load-")
+    feed = spark.createDataFrame([(1, 5, dt(2024, 1, 3), _game(5)), (2, 6, dt(2024, 1, 3), _game(6))], FEED_SCHEMA)
+    games.ingest_batch(spark, feed.where("game_pk = 5"), target, "a")
+    with monkeypatch.context() as patch:
+        patch.setattr(games, "header_columns", lambda: pytest.fail("stopped before the games log"))
+        with pytest.raises(pytest.fail.Exception):
+            games.ingest_batch(spark, feed, target, "b")
+    assert [r["game_pk"] for r in games.read_stored(spark, target, "raw").collect()] == [5]
+    for load in ("c", "d"):
+        games.ingest_batch(spark, feed, target, load)
+        assert sorted(r["game_pk"] for r in games.read_stored(spark, target, "raw").collect()) == [5, 6]
+        assert games.read_stored(spark, target, "plays").count() == 4 and games.read_games(spark, target).count() == 2
