@@ -185,9 +185,9 @@ def approx_distinct_tails(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def sample_exact(spark: SparkSession, data_dir: str, n: int = 100000, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) flight rows, uniform without replacement."""
-    df = flights(spark, data_dir)
-    return exact_sample(df, n, seed).select(*SAMPLE_COLUMNS)
+    """Exactly min(n, rows) flight rows, uniform without replacement, copies drawn independently."""
+    df = flights(spark, data_dir).select(*SAMPLE_COLUMNS)
+    return exact_sample(df, n, seed, by_content=False)
 
 
 def export_sample(spark: SparkSession, csv_path: str, out_path: str, fraction: float = 0.01,

@@ -118,6 +118,13 @@ def test_sample_exact_size_and_partition_independence(spark):
     assert len(one) == 250 and one == two and len(set(one)) == 250
 
 
+def test_sample_exact_draws_copies_independently(spark):
+    copies = spark.range(4000).selectExpr("id % 40 AS v")
+    drawn = {r["v"]: r["count"] for r in sample.sample_exact(copies, 2000, 3, by_content=False).groupBy("v").count().collect()}
+    # Half of the 100 copies of each value, give or take 5 standard deviations.
+    assert sum(drawn.values()) == 2000 and len(drawn) == 40 and all(25 <= n <= 75 for n in drawn.values())
+
+
 def test_stratified_split_seats_and_folds(spark):
     rows = [(i, 1 if i % 3 == 0 else 0) for i in range(101)]
     df = spark.createDataFrame(rows, "id int, y int")
