@@ -8,7 +8,7 @@ entries that can reach the bound are computed, in blocks:
 * All shingles have one common order, rare ones first.  Two similar sets differ in
   so few shingles that the first ones of both, as many as may be missing in the
   other and one more, have a shingle in common.  In these rare columns every row
-  meets the first row of the column.
+  meets one row of the column, that with most such columns.
 * A pair is dropped if the sizes or the sketches of both sets rule a link out.  A
   sketch tells for each of its bits whether an even or odd number of shingles
   fell on it.  Two sketches never differ in more bits than the sets in shingles.
@@ -269,26 +269,30 @@ def _labels(docs: DataFrame, classes: DataFrame, length: int, percent: int, work
     nodes = classes.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "sketch", "short", "keys")
     nodes = nodes.dropDuplicates(["node"])
     cells = nodes.select("node", F.explode("keys").alias("key"))
-    firsts = cells.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    cells = stored(cells.join(firsts.drop("last"), "key"), f"{work}/cells")
+    common = cells.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key")
+    cells = stored(cells.join(common, "key"), f"{work}/common")
+    # The row with most common columns stands in the middle of its copies: it is near most of them.
+    middle = cells.join(cells.groupBy("node").agg(F.count(F.lit(1)).alias("columns")), "node").groupBy("key").agg(
+        F.max_by("node", F.struct("columns", "node")).alias("first"))
+    cells = stored(cells.join(middle, "key").where("first <> node"), f"{work}/cells")
     sketches = nodes.select("node", "n", "sketch")
 
-    stars = stored(cells.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(),
-                   f"{work}/stars")
+    stars = stored(cells.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), f"{work}/stars")
     near = stored(_plausible(stars, sketches, percent), f"{work}/near")
     links = stored(_linked(near, classes, docs, length, percent), f"{work}/links")
     labels = connected_components(links, f"{work}/components")
 
     # Rows with a common key that are still apart are compared with each other.
     # The first row has met all others.
-    cells = cells.where("first < node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    cells = cells.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = cells.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     cells = cells.join(mixed.select("key"), "key", "left_semi").drop("first").join(nodes.select("node", "n", "short"), "node")
     differ = reduce(lambda total, i: total + F.bit_count(F.col("a_short")[i].bitwiseXOR(F.col("b_short")[i])),
                     range(SHORT_LONGS), F.lit(0))
     rest = (_side(cells, "a", "key").join(_side(cells, "b", "key"), "key")
             .where(F.expr("a < b and a_label <> b_label") & _can_link(differ, percent)).select("a", "b").distinct())
-    rest = stored(_plausible(rest, sketches, percent).join(stars, ["a", "b"], "left_anti"), f"{work}/rest")
+    met = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = stored(_plausible(rest, sketches, percent).join(met, ["a", "b"], "left_anti"), f"{work}/rest")
     if rest.isEmpty():
         return labels
     more = stored(_linked(rest, classes, docs, length, percent), f"{work}/more")
