@@ -53,8 +53,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = _folded(docs).withColumn("doc_id", F.coalesce("doc_id", made))
     groups = shingle_join.similar_documents(rows, COPY_WORDS, COPY_PERCENT)
     groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    kept = rows.join(groups.where("doc_id <> first").select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.where("n > 1 and doc_id = first").select("doc_id")
+    # Written, so that Spark knows how few they are and leaves the documents where they are.
+    work = scratch_dir(spark, "near-copies")
+    copies = stored(groups.where("doc_id <> first").select("doc_id"), f"{work}/copies")
+    repeated = stored(groups.where("n > 1 and doc_id = first").select("doc_id"), f"{work}/repeated")
+    kept = rows.join(copies, "doc_id", "left_anti")
     if not repeated.isEmpty():
         kept = kept.join(repeated, "doc_id", "left_anti").unionByName(
             kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
@@ -65,7 +68,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item.  Null texts hold none."""
     found = decontaminate.search_documents(docs, load_table(spark, data_dir, "benchmark"))
-    texts = found.where("n_hit > 0").select("hash").distinct()
+    texts = stored(found.where("n_hit > 0").select("hash").distinct(), f"{scratch_dir(spark, 'benchmark-texts')}/hashes")
     return docs.join(texts, F.xxhash64(docs["text"]) == texts["hash"], "left_anti")
 
 
