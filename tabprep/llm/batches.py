@@ -25,8 +25,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text",
     edges = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(edges, edges[1:]):
         yield batch.slice(lo, hi - lo)
-        # Workers are kept for later tasks; what a slice took goes back to the system.
-        pa.default_memory_pool().release_unused()
+    # Workers are kept for later tasks; what a batch took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -51,7 +51,7 @@ def encoder_factory(spark, path: str | None = None, special: bool = True) -> Cal
 class TokenEncoder:
     """Encodes batches of texts; remembers at most ``remember`` words."""
 
-    def __init__(self, vocabulary: str, special: bool = True, remember: int = 300_000):
+    def __init__(self, vocabulary: str, special: bool = True, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = not special
