@@ -7,7 +7,8 @@ Strings arrive with a leading space (split from a comma-and-space file),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabprep.operators.features import pairwise_products
@@ -109,3 +110,33 @@ SELECT c.*, """ + ",\n  ".join(f"c.{a}::BIGINT * c.{b}::BIGINT AS {a}_x_{b}" for
   m.marital_status_statistics, m.male, m.female
 FROM c FULL OUTER JOIN marital_rates m ON c.marital_status = m.marital_status_statistics
 """
+
+
+GROUPS = ["sex", "race", "marital_status"]
+BACKGROUND = ["education", "occupation"]
+
+
+def income_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of people with a high income in each group by sex, race and marital status, beside
+    the share that people of the same education and occupation have.
+
+    People are counted per combination of these columns first; all that follows
+    works on the counts."""
+    people = trim_strings(load_table(spark, data_dir, PEOPLE).select(*GROUPS, *BACKGROUND, "income")).dropna()
+    cells = people.groupBy(*GROUPS, *BACKGROUND).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("income").isin(">50K", ">50K.")).alias("high"))
+    alike = Window.partitionBy(*BACKGROUND)
+    cells = cells.withColumn("expected", F.col("n") * F.sum("high").over(alike) / F.sum("n").over(alike))
+    groups = F.explode(F.array(*[F.struct(F.lit(g).alias("attribute"), F.col(g).alias("group_value")) for g in GROUPS]))
+    total = F.sum("n")
+    return cells.select(groups.alias("g"), "n", "high", "expected").groupBy("g.attribute", "g.group_value").agg(
+        total.alias("people"), (F.sum("high") / total).alias("high_share"), (F.sum("expected") / total).alias("expected_share"))
+
+
+INCOME_GAP_SQL = """
+WITH t AS (SELECT trim(sex) AS sex, trim(race) AS race, trim(marital_status) AS marital_status,
+                  trim(education) AS education, trim(occupation) AS occupation, trim(income) AS income FROM census_people),
+k AS (SELECT *, (income IN ('>50K', '>50K.'))::INT AS high FROM t WHERE COLUMNS(*) IS NOT NULL),
+e AS (SELECT *, avg(high) OVER (PARTITION BY education, occupation) AS expected FROM k)
+""" + "\nUNION ALL\n".join(f"SELECT '{g}' AS attribute, {g} AS group_value, count(*) AS people, avg(high) AS high_share, "
+                           f"avg(expected) AS expected_share FROM e GROUP BY {g}" for g in GROUPS)

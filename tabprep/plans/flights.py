@@ -9,16 +9,18 @@ distributed ranks, so the hot origin is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabprep.operators.joins import concat_columns
 from tabprep.operators.profile import (bivariate_summary, box_stats as box_figures,
                                        count_distinct, exact_quantiles, group_rate, histogram,
                                        shape, skewness, value_counts as frequencies)
 from tabprep.operators.sample import sample_exact as exact_sample
 from tabprep.operators.sample import sample_fraction
 from tabprep.operators.select import with_row_id
+from tabprep.session import scratch_dir, stored
 from tabprep.sources.files import read_csv, write_csv
 from tabprep.sources.tables import load_table
 
@@ -279,3 +281,41 @@ SELECT origin, dest, count(*) AS flights, count(*) FILTER (WHERE cancelled = 1)
        count(*) FILTER (WHERE diverted = 1) / count(*) AS diverted_share, avg(arr_delay) AS mean_arr_delay
 FROM d GROUP BY origin, dest
 """
+
+
+HISTORY_DAYS = 28
+#: Each figure with the columns that past flights share and the delay that it averages.
+HISTORY_FIGURES = {"airline_delay": (["reporting_airline"], "arr_delay"), "route_delay": (["origin", "dest"], "arr_delay"),
+                   "aircraft_delay": (["tail_number"], "arr_delay"), "origin_delay": (["origin"], "dep_delay")}
+
+
+def past_mean(df: DataFrame, keys: list[str], value: str, name: str, days: int = HISTORY_DAYS) -> DataFrame:
+    """Mean ``value`` of the rows with the same ``keys`` in the ``days`` before each ``fl_date`` that they
+    occur on.  Rows are summed per day first, so a window holds days, not flights."""
+    df = df.where(" and ".join(f"{k} is not null" for k in keys))
+    daily = df.groupBy(*keys, "fl_date").agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+    before = Window.partitionBy(*keys).orderBy(F.unix_date("fl_date")).rangeBetween(-days, -1)
+    return daily.select(*keys, "fl_date", F.try_divide(F.sum("total").over(before), F.sum("n").over(before)).alias(name))
+
+
+def flight_history_features(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Every distinct flight beside what the 28 days before its date tell about its airline, route,
+    aircraft and origin.  Each figure is written as a feature table below the new folder ``tables``."""
+    path = tables or f"{scratch_dir(spark, 'flight_features')}/tables"
+    rows = distinct_flights(flights(spark, data_dir).select(
+        "flight_id", "fl_date", "arr_delay", "dep_delay", "reporting_airline", "origin", "dest", "tail_number"))
+    wide = rows
+    for name, (keys, value) in HISTORY_FIGURES.items():
+        figures = stored(past_mean(rows, keys, value, name), f"{path}/{name}")
+        wide = concat_columns(wide, figures, [*keys, "fl_date"], keep_extra=False)
+    return wide.select("flight_id", "fl_date", "arr_delay", *HISTORY_FIGURES)
+
+
+FLIGHT_HISTORY_FEATURES_SQL = "WITH d AS (SELECT DISTINCT ON (flight_id) * FROM flight_records)" + "".join(f"""
+, {name} AS (
+  SELECT {", ".join(keys)}, fl_date, sum(sum({value})) OVER w / nullif(sum(count({value})) OVER w, 0) AS {name}
+  FROM d GROUP BY {", ".join(keys)}, fl_date
+  WINDOW w AS (PARTITION BY {", ".join(keys)} ORDER BY fl_date RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING))"""
+    for name, (keys, value) in HISTORY_FIGURES.items()) + """
+SELECT flight_id, fl_date, arr_delay, airline_delay, route_delay, aircraft_delay, origin_delay FROM d
+""" + "\n".join(f"LEFT JOIN {name} USING ({', '.join(keys)}, fl_date)" for name, (keys, _) in HISTORY_FIGURES.items())

@@ -10,7 +10,7 @@ map-side, so that key is reduced in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabprep.session import scratch_dir
@@ -142,3 +142,41 @@ SELECT customer_id, order_id, row_number() OVER w AS version, order_date, total_
        loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to
 FROM marked WHERE n = 1 OR NOT same WINDOW w AS (PARTITION BY customer_id, order_id ORDER BY loaded_at)
 """
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of each month as the store knew it when the month closed and as it knows it now; the
+    difference comes from orders that arrived late and from corrections.
+
+    Each version of an order counts for the month of its own date.  All windows share the
+    history's partitioning by order."""
+    history = order_version_history(spark, data_dir)
+    history = history.withColumn("first", F.min("valid_from").over(Window.partitionBy(*KEYS)))
+    month = F.trunc("order_date", "month")
+    close = F.add_months(month, 1).cast("timestamp")
+    closed = (F.col("valid_from") < close) & (F.col("valid_to").isNull() | (F.col("valid_to") >= close))
+    current = F.col("valid_to").isNull()
+    amount = F.coalesce("total_amount", F.lit(0).cast("decimal(12,2)"))
+    total = lambda chosen: F.coalesce(F.sum(F.when(chosen, amount)), F.lit(0)).cast("decimal(22,2)")
+    sums = history.where(closed | current).groupBy(month.alias("month")).agg(
+        total(closed).alias("closed_revenue"), total(current & (F.col("first") >= close)).alias("late_revenue"),
+        total(current).alias("current_revenue"))
+    corrections = F.col("current_revenue") - F.col("closed_revenue") - F.col("late_revenue")
+    return sums.select("month", "closed_revenue", "late_revenue", corrections.cast("decimal(22,2)").alias("corrections"),
+                       "current_revenue")
+
+
+REVENUE_RESTATEMENT_SQL = """
+WITH months AS (SELECT DISTINCT date_trunc('month', order_date)::DATE AS month FROM order_records),
+r AS (SELECT *, date_trunc('month', order_date)::DATE AS m, min(loaded_at) OVER (PARTITION BY customer_id, order_id) AS first
+      FROM order_records),
+closed AS (SELECT month, m, total_amount FROM r JOIN months ON loaded_at < month + INTERVAL 1 MONTH
+           QUALIFY row_number() OVER (PARTITION BY month, customer_id, order_id ORDER BY loaded_at DESC, load_id DESC) = 1),
+now AS (SELECT m, total_amount, first >= m + INTERVAL 1 MONTH AS late FROM r
+        QUALIFY row_number() OVER (PARTITION BY customer_id, order_id ORDER BY loaded_at DESC, load_id DESC) = 1),
+s AS (SELECT m AS month, coalesce(total_amount, 0) AS closed, 0 AS late, 0 AS current FROM closed WHERE m = month
+      UNION ALL SELECT m, 0, CASE WHEN late THEN coalesce(total_amount, 0) ELSE 0 END, coalesce(total_amount, 0) FROM now)
+SELECT month, sum(closed)::DECIMAL(22,2) AS closed_revenue, sum(late)::DECIMAL(22,2) AS late_revenue,
+       (sum(current) - sum(closed) - sum(late))::DECIMAL(22,2) AS corrections, sum(current)::DECIMAL(22,2) AS current_revenue
+FROM s GROUP BY month
+"""
