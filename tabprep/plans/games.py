@@ -12,6 +12,8 @@ payloads are not shuffled through the aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,9 +208,9 @@ def _players_by_id(play: str):
                            e["playerType"].alias("player_type")))
 
 
-def play_rows(games: DataFrame, with_landing: bool = False) -> DataFrame:
-    """One row per play of each stored game, players keyed by id text."""
-    extra = ["landing_id"] if with_landing else []
+def play_rows(games: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per play of each stored game, players keyed by id text; ``extra`` columns of the
+    games stay."""
     plays = games.select("game_pk", *extra,
                          F.posexplode("doc.liveData.plays.allPlays").alias("play_index", "pl"))
     players = _players_by_id("pl")
@@ -368,7 +370,7 @@ def write_load(games: DataFrame, invalid: DataFrame, target: str, load: str) ->
     write(invalid, "quarantine")
     write(games, "raw")
     stored = parsed_landings(games.sparkSession.read.parquet(f"{target}/raw/load={load}"), GAME)
-    write(play_rows(stored, with_landing=True), "plays")
+    write(play_rows(stored, ["landing_id"]), "plays")
     write(stored.select("landing_id", "landed_at", *header_columns()), "games")
 
 
