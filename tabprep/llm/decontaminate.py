@@ -127,12 +127,12 @@ class Shard:
         return row, at
 
 
-def _find_block(index: DataFrame, phrases: Phrases) -> DataFrame:
+def _find_block(index: DataFrame, items: list[tuple]) -> DataFrame:
     """The hit ``spans`` (word positions) of every text with an occurrence, and its items."""
-    shared = index.sparkSession.sparkContext.broadcast(phrases)
+    shared = index.sparkSession.sparkContext.broadcast(items)
 
     def look_up(batches):
-        phrases = shared.value
+        phrases = Phrases(shared.value)
         for batch in batches:
             for i in range(batch.num_rows):
                 shard, rows = Shard({c: batch[c][i] for c in batch.schema.names}), {}
@@ -177,7 +177,7 @@ def find_items(index: DataFrame, items: DataFrame, work: str) -> DataFrame:
     found = []
     for block in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == block).collect()
-        found.append(stored(_find_block(index, Phrases([tuple(r) for r in rows])), f"{work}/hits-{block}"))
+        found.append(stored(_find_block(index, [tuple(r) for r in rows]), f"{work}/hits-{block}"))
     lists = lambda c: F.flatten(F.collect_list(c))
     hits = reduce(DataFrame.union, found).groupBy("hash").agg(
         F.array_sort(lists("spans")).alias("spans"), *(F.array_sort(F.array_distinct(lists(c))).alias(c) for c in ("items", "near_items")))

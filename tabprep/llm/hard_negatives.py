@@ -166,11 +166,12 @@ def build_index(rows: DataFrame) -> DataFrame:
 
 def _best(index: DataFrame, queries: Queries, positives: tuple | None = None) -> DataFrame:
     """The best rows of each query over all trees.  ``positives`` (ids and scores) go along with the queries."""
-    shared = index.sparkSession.sparkContext.broadcast((queries, positives))
+    shared = index.sparkSession.sparkContext.broadcast((vars(queries), positives))
     dims = queries.vectors.shape[1]
 
     def look(batches):
-        queries, positives = shared.value
+        fields, positives = shared.value
+        queries = Queries(**fields)
         search = Search(queries)
         for batch in batches:
             for i in range(batch.num_rows):

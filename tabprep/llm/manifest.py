@@ -43,7 +43,6 @@ def _hash(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-@functools.cache
 def places(levels: int) -> list[np.ndarray]:
     """Where each node of a complete tree is stored, level by level from the root."""
     if levels == 1:
