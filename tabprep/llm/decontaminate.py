@@ -62,6 +62,17 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).mapInArrow(index, INDEX)
 
 
+def write_index(docs: DataFrame, path: str) -> DataFrame:
+    """The index of ``docs``, written to the new folder ``path`` and read from there.
+
+    A shard takes megabytes.  Parquet looks at the size of what it buffers every 100 rows unless told
+    otherwise, and readers load whole row groups: both would hold all shards of a task at once.
+    """
+    sizes = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    build_index(docs).write.options(compression="zstd", **sizes).parquet(path)
+    return docs.sparkSession.read.schema(INDEX).parquet(path)
+
+
 class Phrases:
     """All windows of ``PHRASE`` words of a block of items, as codes of their terms
     (-1: no term, in items of fewer words, which are one window)."""
@@ -199,8 +210,7 @@ def search_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     result = f"{scratch_dir(spark, 'benchmark-hits')}/documents"
     with working_folder(spark, "positions") as work:
-        build_index(docs).write.option("compression", "zstd").parquet(f"{work}/index")
-        return stored(find_items(spark.read.schema(INDEX).parquet(f"{work}/index"), items, work), result)
+        return stored(find_items(write_index(docs, f"{work}/index"), items, work), result)
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

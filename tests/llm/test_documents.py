@@ -7,7 +7,9 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -243,6 +245,14 @@ def test_benchmark_hits_match_a_plain_search(spark, monkeypatch, block_chars, po
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in got.collect()} == expected
 
 
+def test_index_is_read_in_small_parts(spark, tmp_path):
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(440_000)), lambda i: F.xxhash64("id", i).cast("string"))
+    docs = spark.range(0, 3, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    assert decontaminate.write_index(docs, str(tmp_path / "index")).count() == 3
+    groups = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    assert [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)] == [1, 1, 1]
+
+
 def test_near_copies_link_like_brute_force(spark, nothing):
     base = [f"t{i}" for i in range(100)]
     texts = [" ".join(base), " ".join(base).upper(), " ".join(base[:-2] + ["x", "y"]), " ".join(["q"] + base[1:]),
