@@ -2,11 +2,13 @@
 
 import collections
 import hashlib
+import random
 import re
 import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tabprep.llm import (decontaminate, language, line_dedup, packing, quality, shingle_join, token_files,
                          token_lengths, toxicity)
-from tabprep.llm.tokens import tokenizer_file
+from tabprep.llm.tokens import TokenEncoder, tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve"
@@ -365,3 +367,26 @@ def test_corpus_drops_copies_with_four_fifths_of_their_passages(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     # Of the union document 2 shares 100 of 125 shingles with the first, document 3 100 of 126.
     assert {r["doc_id"] for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {1, 3, 4}
+
+
+@pytest.mark.parametrize("special", [True, False])
+def test_encoder_equals_the_tokenizer_on_any_mix_of_marks_and_spaces(special):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, tokenizer = TokenEncoder(vocabulary, special), Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = not special
+    # Made-up texts of letters, marks, all kinds of white space and special tokens.
+    draw = random.Random(1)
+    parts = [*"ab'sStl  \n\n\t\r.,!?1²9éß漢ª 　 \u0085\x1c\x1f\x0b\x00\x7f😀éʼſ", "'ll", "<|endoftext|>", " the", ".\n"]
+    texts = [None, "", *("".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(5000))]
+    ids, counts = encoder.encode(pa.array(texts).slice(1), 2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(tokenizer, t, 2) for t in texts[1:]]
+    assert (encoder.counts(pa.array(texts))[1:] == counts - 1).all()
+
+
+def test_encoder_learns_a_word_once_whatever_stands_beside_it():
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        encoder = TokenEncoder(f.read())
+    names = [a + b for a in "bdfgk" for b in ("ane", "ile", "ore", "ume")]
+    encoder.encode(pa.array([f"So {a}.\n{b}, {a}" for a in names for b in names]))
+    assert len(encoder.known) <= 2 * len(names) + 5
