@@ -146,7 +146,7 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
 
     def encode(batches):
         tokens, part, ends = encoder(), TaskContext.get().partitionId(), {}
-        kind = np.uint16 if len(tokens.token_bytes) <= 1 << 16 else np.uint32
+        kind = np.uint16 if tokens.n_ids <= 1 << 16 else np.uint32
         for batch in batches:
             # Smaller slices than elsewhere: the encoder holds many times a slice's size.
             for rows in text_slices(batch, limit=SLICE_BYTES // 2):

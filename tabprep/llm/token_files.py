@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = END_OF_DOCUMENT,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, part, number, start = encoder(), TaskContext.get().partitionId(), 0, 0
-        base = len(tokens.token_bytes)
+        base = tokens.n_ids
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("part_start", pa.int64()),
                             ("first_doc", pa.int64()), ("last_doc", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())),

@@ -84,10 +84,7 @@ class TokenEncoder:
         sample = "\n " + "".join(map(chr, range(0x41, 0x7B))) + "".join(map(chr, range(0xC0, 0x200)))
         spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)[0][0]
         self.letters = dict(zip(sample.encode(), spelled))
-        vocab = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
-        for token, i in vocab.items():
-            self.token_bytes[i] = len(token)
+        self.n_ids = max(self.tokenizer.get_vocab().values()) + 1
         self.remember = remember
         self._forget()
 
