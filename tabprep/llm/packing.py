@@ -149,7 +149,7 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
         kind = np.uint16 if tokens.n_ids <= 1 << 16 else np.uint32
         for batch in batches:
             # Smaller slices than elsewhere: the encoder holds many times a slice's size.
-            for rows in text_slices(batch, limit=SLICE_BYTES // 2):
+            for rows in text_slices(batch, limit=SLICE_BYTES // 4):
                 ids, counts = tokens.encode(rows["text"], end_id)
                 stops = np.cumsum(counts) * np.dtype(kind).itemsize
                 starts = []
@@ -200,25 +200,25 @@ def pack(docs: DataFrame, mixture: dict[str, float] | None = None, sequence: int
     schedule = Schedule(total[used], weight[used], sequence) if used.any() else None
 
     def place(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            column = lambda name: batch[name].to_numpy(zero_copy_only=False).astype(np.int64)
-            doc, lo, length, at = schedule.pieces(number[column("queue")],
-                                                  column("at"), column("size"))
-            data = [x.as_py() for x in batch["ids"]]
-            wide = [np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32).astype(np.uint32)
-                    for x, n in zip(data, column("size"))]
-            cut = [wide[d][a:a + n] for d, a, n in zip(doc.tolist(), lo.tolist(), length.tolist())]
-            ids = np.concatenate(cut) if cut else np.zeros(0, np.uint32)
-            offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            docs_at = pa.array(doc)
-            yield pa.RecordBatch.from_arrays(
-                [pc.take(batch["doc_id"], docs_at), pa.array(column("first")[doc] + lo), pa.array(length),
-                 pa.array([zlib.crc32(x) for x in cut], pa.int64()), pc.take(batch["doc_tokens"], docs_at),
-                 pa.array(at // sequence), pa.array(at % sequence),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+        for whole in batches:
+            # Cut ids take several times the space of the encoded ones.
+            for batch in text_slices(whole, "ids", SLICE_BYTES // 8):
+                column = lambda name: batch[name].to_numpy(zero_copy_only=False).astype(np.int64)
+                doc, lo, length, at = schedule.pieces(number[column("queue")],
+                                                      column("at"), column("size"))
+                data = [x.as_py() for x in batch["ids"]]
+                wide = [np.frombuffer(x, np.uint16 if len(x) == 2 * n else np.uint32).astype(np.uint32)
+                        for x, n in zip(data, column("size"))]
+                cut = [wide[d][a:a + n] for d, a, n in zip(doc.tolist(), lo.tolist(), length.tolist())]
+                ids = np.concatenate(cut) if cut else np.zeros(0, np.uint32)
+                offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                docs_at = pa.array(doc)
+                yield pa.RecordBatch.from_arrays(
+                    [pc.take(batch["doc_id"], docs_at), pa.array(column("first")[doc] + lo), pa.array(length),
+                     pa.array([zlib.crc32(x) for x in cut], pa.int64()), pc.take(batch["doc_tokens"], docs_at),
+                     pa.array(at // sequence), pa.array(at % sequence),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))],
+                    ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
     rows = encoded.join(starts.select("source", "part", "queue", "before"), ["source", "part"]).select(
         "source", "queue", "doc_id", "doc_tokens", F.lit(0).cast("long").alias("first"),

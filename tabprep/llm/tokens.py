@@ -68,9 +68,10 @@ def encoder_factory(spark, path: str | None = None, special: bool = True) -> Cal
 
 
 class TokenEncoder:
-    """Encodes batches of texts; remembers at most ``remember`` words."""
+    """Encodes batches of texts.  After a batch that took it beyond ``remember`` words, it keeps
+    those that came more than once."""
 
-    def __init__(self, vocabulary: str, special: bool = True, remember: int = 1_000_000):
+    def __init__(self, vocabulary: str, special: bool = True, remember: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = not special
@@ -92,6 +93,18 @@ class TokenEncoder:
         self.known: dict[str, int] = {}
         self.starts = self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Most words of a text come once; the common ones are few."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) > self.remember // 2:
+            return self._forget()
+        self.pool = self.pool[spans(self.starts[kept], self.lengths[kept])]
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.known = {word: i for i, word in enumerate(compress(self.known, self.again.tolist()))}
+        self.again = np.zeros(len(kept), bool)
 
     def _raw(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and each text's count."""
@@ -133,11 +146,13 @@ class TokenEncoder:
         coded = pa.Array.from_buffers(pa.string(), len(edges) - 1, [None, pa.py_buffer(edges), data]).dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.remember:
-            self._forget()
-        new = [u for u in distinct if u not in self.known]
+            self._forget_rare()
+        new, n_old = [u for u in distinct if u not in self.known], len(self.known)
         for i in range(0, len(new), LEARN_WORDS):
             self._learn(new[i:i + LEARN_WORDS])
         where = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.again = np.append(self.again, np.zeros(len(new), bool))
+        self.again[where[where < n_old]] = True
         at = coded.indices.to_numpy()
         return self.starts[where][at], self.lengths[where][at], first
 

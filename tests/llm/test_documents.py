@@ -390,3 +390,18 @@ def test_encoder_learns_a_word_once_whatever_stands_beside_it():
     names = [a + b for a in "bdfgk" for b in ("ane", "ile", "ore", "ume")]
     encoder.encode(pa.array([f"So {a}.\n{b}, {a}" for a in names for b in names]))
     assert len(encoder.known) <= 2 * len(names) + 5
+
+
+def test_encoder_forgets_words_that_came_once_and_keeps_common_ones():
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        vocabulary = f.read()
+    encoder, tokenizer = TokenEncoder(vocabulary, remember=500), Tokenizer.from_str(vocabulary)
+    for turn in range(6):
+        # Made-up texts: a few common words between many that never come again.
+        names = ["".join(chr(97 + int(d)) for d in str(10 ** 6 * (turn + 1) + i)) for i in range(400)]
+        texts = [f"the {a} of the {b}" for a, b in zip(names[::2], names[1::2])]
+        ids, counts = encoder.encode(pa.array(texts), 2)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [ids_of(tokenizer, t, 2) for t in texts]
+        assert len(encoder.known) < 1000 and (turn < 2 or {"the", " of", " the"} <= set(encoder.known))
+    encoder.encode(pa.array(["one"]))
+    assert len(encoder.known) < 10 and " of" in encoder.known
