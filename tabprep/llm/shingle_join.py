@@ -38,8 +38,9 @@ from tabprep.sources.tables import load_table
 SHINGLE = 3
 PERCENT = 90
 COUNT_BITS = 20
-#: Pieces in which the table of counts is added up.
-COUNT_PARTS = 64
+#: Pieces in which the table of counts is added up.  A piece takes 2 kB, so that an Arrow batch of
+#: pieces stays small however many tasks counted.
+COUNT_PARTS = 2048
 #: Bits that tell which documents a product needs.
 NEEDED_BITS = 1 << 26
 SHORT_LONGS = 8
@@ -91,14 +92,16 @@ def shingle_counts(docs: DataFrame, length: int = SHINGLE) -> np.ndarray:
         for batch in batches:
             for rows in text_slices(batch):
                 total += np.bincount(_slots(shingles(rows["text"], length)[0]), minlength=len(total))
-        parts = [p.tobytes() for p in np.split(total, COUNT_PARTS)]
+        parts = [p.tobytes() for p in np.split(total.astype(np.uint32), COUNT_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNT_PARTS), pa.int32()), pa.array(parts)], names)
 
     def add(batches):
         total = {}
         for batch in batches:
             for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                if part not in total:
+                    total[part] = np.zeros((1 << COUNT_BITS) // COUNT_PARTS, np.int64)
+                total[part] += np.frombuffer(counts.as_buffer(), np.uint32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(total, pa.int32()), pa.array([t.tobytes() for t in total.values()], pa.binary())], names)
 

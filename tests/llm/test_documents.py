@@ -405,3 +405,12 @@ def test_encoder_forgets_words_that_came_once_and_keeps_common_ones():
         assert len(encoder.known) < 1000 and (turn < 2 or {"the", " of", " the"} <= set(encoder.known))
     encoder.encode(pa.array(["one"]))
     assert len(encoder.known) < 10 and " of" in encoder.known
+
+
+def test_shingle_counts_add_up_over_many_tasks_in_small_pieces(spark):
+    texts = [f"{a} {b} {c} {a}" for a in ("one", "two", "six") for b in "xyz" for c in "pqr"] * 3
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    one, many = (shingle_join.shingle_counts(docs.repartition(n)) for n in (1, 20))
+    assert (one == many).all() and one.sum() == 2 * len(texts)
+    # Spark puts 10,000 rows into an Arrow batch.
+    assert 10_000 * 4 * len(one) / shingle_join.COUNT_PARTS < 32 << 20
